@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry import workspace
 from quarry.operators import relational as rel
-from quarry.sources import sinks
+from quarry.sources import sequence, sinks
 from quarry.sources.tables import read_table
 
 
@@ -328,3 +328,24 @@ def select_from_view(df: DataFrame, view_name: str) -> DataFrame:
 def sql_view_select(spark: SparkSession, data_dir: str, view_name: str = "people_view") -> DataFrame:
     """Employees registered as a session view and read back with ``SELECT *``."""
     return select_from_view(_employees(spark, data_dir), view_name)
+
+
+# --------------------------------------------------------------------------- SequenceFile
+
+SEQUENCE_PAIRS_DUCKDB = """
+SELECT pay_id AS key, COALESCE(CAST(salary AS VARCHAR), '') AS value FROM salaries
+"""
+
+
+def payment_pairs(salaries: DataFrame) -> DataFrame:
+    """``(key, value)`` pairs: pay_id and the salary as decimal text ('' when NULL)."""
+    return salaries.select(
+        F.col("pay_id").alias("key"), F.coalesce(F.col("salary").cast("string"), F.lit("")).alias("value")
+    )
+
+
+def sequence_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write payment pairs as a SequenceFile folder and read them back."""
+    folder = workspace.output_dir(spark, "sequence_file_round_trip", out_dir)
+    sequence.write_sequence_file(payment_pairs(_salaries(spark, data_dir)), folder)
+    return sequence.read_sequence_file(spark, folder)

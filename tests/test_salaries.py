@@ -58,3 +58,17 @@ def test_view_select_twice(spark, sf0001):
     a = sal.sql_view_select(spark, sf0001).count()
     b = sal.sql_view_select(spark, sf0001).count()
     assert a == b > 0
+
+
+def test_sequence_file_round_trip(spark, odd, scratch):
+    got = sal.sequence_file_round_trip(spark, odd, f"{scratch}/seq")
+    assert_same_rows(got, duck(odd, sal.SEQUENCE_PAIRS_DUCKDB))
+
+
+def test_sequence_file_keeps_long_keys_and_text(spark, scratch):
+    from quarry.sources import sequence
+
+    rows = [(1, "a"), (2**40, "ü"), (1, "a"), (-5, "")]
+    sequence.write_sequence_file(spark.createDataFrame(rows, "key long, value string"), f"{scratch}/s")
+    back = sorted(map(tuple, sequence.read_sequence_file(spark, f"{scratch}/s").collect()))
+    assert back == sorted(rows)
