@@ -127,10 +127,10 @@ def build(
 
     The size comes from the exact item count and ``fpp`` unless ``num_bits``
     and ``num_hashes`` are given (as when two filters must be merged).  The
-    words are checkpointed so that probes reuse them without rebuilding.
+    words are written once to the shared work folder, so probes reuse them
+    without rebuilding.
     """
     spark = df.sparkSession
-    workspace.ensure_checkpoint_dir(spark)
     keys = _keys(df, column, key_type)
     items = keys.distinct().count()
     if num_bits is None or num_hashes is None:
@@ -146,8 +146,8 @@ def build(
         .unionByName(all_words)
         .groupBy("word_index")
         .agg(F.bit_or("bit").alias("word"))
-        .checkpoint()
     )
+    words = workspace.materialize(words, "bloom-words")
     return BloomFilter(words, num_bits, num_hashes, key_type, items)
 
 

@@ -190,22 +190,24 @@ def screen(pairs: DataFrame, keys: DataFrame, fpp: float = WATCHLIST_FPP) -> Scr
     """Keep the pairs whose imei is a key: discard what a Bloom filter rules
     out, then confirm the survivors exactly.
 
-    The filter is probed with the distinct imeis of the pairs; only candidate
-    imeis (hits and false positives) take part in the exact comparison.
+    The pairs are counted per imei once (a hot device collapses map-side), the
+    filter is probed with those distinct imeis, and the candidates (hits and
+    false positives, with their pair counts) are written once to the work folder.  The pass count
+    and the exact confirmation then work on the small candidate table; only the
+    final semi-join reads the pairs again.
     """
     bf = bloom.build(keys, "imei", "string", fpp)
-    answers = bloom.probe_keys(bf, pairs, "imei").where("might_contain").select(F.col("_key").alias("imei"))
-    candidates = answers.checkpoint()
-    passed_pairs = pairs.join(candidates, "imei", "left_semi")
-    passed = passed_pairs.count()
-    confirmed = candidates.join(keys.select("imei").distinct(), "imei", "left_semi")
+    per_imei = pairs.groupBy("imei").agg(F.count(F.lit(1)).alias("n"))
+    probed = bloom.might_contain(bf, per_imei, "imei").where("might_contain").select("imei", "n")
+    candidates = workspace.materialize(probed, "watchlist-candidates")
+    totals = candidates.agg(F.count(F.lit(1)).alias("c"), F.sum("n").alias("p")).first()
+    confirmed = candidates.join(keys.select("imei").distinct(), "imei", "left_semi").select("imei")
     hits = pairs.join(confirmed, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
-    return Screening(hits, passed, candidates.count(), bf)
+    return Screening(hits, int(totals["p"] or 0), int(totals["c"]), bf)
 
 
 def watchlist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose device is on the watchlist, found through a Bloom prefilter."""
-    workspace.ensure_checkpoint_dir(spark)
     return screen(_pairs(spark, data_dir), _keys(spark, data_dir)).hits
 
 

@@ -180,12 +180,11 @@ def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 def salary_gender_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: the gender report, appended to a CSV folder and returned in rank order.
 
-    The report is computed once and checkpointed, so the CSV append and the
-    returned rows come from the same result.  Each run adds one headerless CSV
-    file to ``out_dir``; a rerun adds a second copy.
+    The report is computed once and written to the work folder, so the CSV
+    append and the returned rows come from the same result.  Each run adds one
+    headerless CSV file to ``out_dir``; a rerun adds a second copy.
     """
-    workspace.ensure_checkpoint_dir(spark)
-    report = gender_report(_salaries(spark, data_dir), _employees(spark, data_dir)).checkpoint()
+    report = workspace.materialize(gender_report(_salaries(spark, data_dir), _employees(spark, data_dir)), "gender-report")
     append_report_csv(report, workspace.output_dir(spark, "salary_gender_report", out_dir))
     return report.orderBy("rank")
 

@@ -58,3 +58,16 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
     """``given`` when the caller named a folder, else a fresh one for ``job``."""
     return given.rstrip("/") if given else fresh_dir(spark, job)
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet under a fresh folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes ``df`` only
+    once (a checkpoint runs its input a second time to save it), and leaves a
+    table on shared storage that survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    folder = fresh_dir(spark, job)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
