@@ -206,6 +206,25 @@ def screen(pairs: DataFrame, keys: DataFrame, fpp: float = WATCHLIST_FPP) -> Scr
     return Screening(hits, int(totals["p"] or 0), int(totals["c"]), bf)
 
 
+def watchlist_screen_report(spark: SparkSession, data_dir: str, fpp: float = WATCHLIST_FPP) -> DataFrame:
+    """One row describing a prefiltered screen: the filter's size, the pairs
+    and distinct imeis that passed it, and the pairs and imeis confirmed.
+
+    ``passed_pairs - hit_pairs`` is the work the exact check did for nothing.
+    """
+    s = screen(_pairs(spark, data_dir), _keys(spark, data_dir), fpp)
+    hits = s.hits.agg(F.count(F.lit(1)).alias("hit_pairs"), F.count_distinct("imei").alias("hit_imeis"))
+    return hits.select(
+        F.lit(s.filter.num_bits).cast("long").alias("num_bits"),
+        F.lit(s.filter.num_hashes).cast("int").alias("num_hashes"),
+        F.lit(s.filter.items).cast("long").alias("keys"),
+        F.lit(s.passed).cast("long").alias("passed_pairs"),
+        F.lit(s.candidates).cast("long").alias("passed_imeis"),
+        "hit_pairs",
+        "hit_imeis",
+    )
+
+
 def watchlist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose device is on the watchlist, found through a Bloom prefilter."""
     return screen(_pairs(spark, data_dir), _keys(spark, data_dir)).hits

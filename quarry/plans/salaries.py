@@ -204,6 +204,50 @@ def report_csv_append_rerun(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_report_csv(spark, folder)
 
 
+SALARY_MONTHLY_TOTALS_DUCKDB = """
+SELECT CAST(date_trunc('month', s.paid_at) AS TIMESTAMP) AS month, e.gender AS gender, COUNT(*) AS payments,
+       CAST(SUM(s.salary) AS BIGINT) AS sum_salary, AVG(s.salary) AS avg_salary
+FROM salaries s JOIN employees e ON s.id = e.id
+GROUP BY 1, 2
+"""
+
+
+def month_start(ts: F.Column) -> F.Column:
+    """First instant of the calendar month of a local (time-zone-free) timestamp."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), zero, zero, zero)
+
+
+def monthly_totals(salaries: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per (calendar month of ``paid_at``, gender): payments, total and mean salary.
+
+    Payments are pre-aggregated per (id, month) before they meet the employee
+    table, so the join sees one row per employee and month.
+    """
+    per_id_month = (
+        salaries.where(F.col("id").isNotNull())
+        .groupBy("id", month_start(F.col("paid_at")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("p"), F.sum("salary").alias("s"), F.count("salary").alias("c"))
+    )
+    per_gender = (
+        per_id_month.join(employees.select("id", "gender"), "id")
+        .groupBy("month", "gender")
+        .agg(F.sum("p").alias("payments"), F.sum("s").cast("long").alias("sum_salary"), F.sum("c").alias("n"))
+    )
+    return per_gender.select(
+        "month",
+        "gender",
+        "payments",
+        "sum_salary",
+        F.when(F.col("n") > 0, F.col("sum_salary") / F.col("n")).alias("avg_salary"),
+    )
+
+
+def salary_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per gender over the whole payment table (no lateness cut)."""
+    return monthly_totals(_salaries(spark, data_dir), _employees(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- joins
 
 

@@ -64,3 +64,10 @@ def test_strict_pairs_fails_on_bad_line(spark):
     with pytest.raises((Py4JJavaError, PySparkException)) as info:
         tsv.strict_pairs(bad).select("feature").collect()
     assert "line 7" in str(info.value)
+
+
+def test_screen_report(spark, odd):
+    report = dev.watchlist_screen_report(spark, odd).first()
+    hits = duck(odd, dev.WATCHLIST_PREFILTER_DUCKDB)
+    assert report["hit_pairs"] == len(hits) and report["hit_imeis"] == hits["imei"].nunique()
+    assert report["passed_pairs"] >= report["hit_pairs"] and report["passed_imeis"] >= report["hit_imeis"]

@@ -26,6 +26,7 @@ def test_gender_report_matches_sql(spark, which, request, scratch):
         (sal.salary_dedup, sal.SALARY_DEDUP_DUCKDB),
         (sal.salary_log, sal.SALARY_LOG_DUCKDB),
         (sal.sql_view_select, sal.EMPLOYEES_COPY_DUCKDB),
+        (sal.salary_monthly_totals, sal.SALARY_MONTHLY_TOTALS_DUCKDB),
     ],
 )
 def test_salary_jobs_match_sql(spark, odd, job, sql):
