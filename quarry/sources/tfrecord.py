@@ -148,6 +148,21 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield last
 
 
+def read_record_files(spark, folder: str, glob: str = "*") -> DataFrame:
+    """Record files under ``folder`` as ``(path, content)`` rows.
+
+    Uses Spark's ``binaryFile`` source, which holds each file in one cell, so a
+    single file must stay under 2 GiB.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "content")
+    )
+
+
 def split_frames(files: DataFrame) -> DataFrame:
     """All frames of ``(path, content)`` files with their ``status``.
 
