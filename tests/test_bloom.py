@@ -26,6 +26,7 @@ def test_known_positions(spark):
 
 
 def test_mixed_filter_answers(spark):
+    # Keys made up for the test.
     strings = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), (None,)], "k string")
     longs = spark.createDataFrame([(1,)], "k long")
     s = bloom.build(strings, "k", "string", num_bits=64, num_hashes=5)

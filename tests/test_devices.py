@@ -30,6 +30,7 @@ def test_ingest_profile(spark, odd, scratch):
 
 
 def test_field_rule_cases(spark):
+    # Malformed lines made up for the test.
     rows = [
         ("f", 1, "a\tb"),
         ("f", 2, "a\tb\t"),
@@ -58,6 +59,7 @@ def test_field_rule_cases(spark):
 
 
 def test_strict_pairs_fails_on_bad_line(spark):
+    # Lines made up for the test; "x" is deliberately malformed.
     good = spark.createDataFrame([("f", 1, "a\tb"), ("f", 2, "c\td\t")], "file_name string, line_no long, line string")
     assert sorted(map(tuple, tsv.strict_pairs(good).collect())) == [("a", "b"), ("c", "d")]
     bad = spark.createDataFrame([("f", 1, "a\tb"), ("g", 7, "x")], "file_name string, line_no long, line string")

@@ -29,6 +29,8 @@ def test_round_trip_and_invalid():
 
 
 def _files(spark):
+    # Record files made up for the test, with a corrupted checksum, a payload that
+    # is not an Example, a truncated tail and an empty file.
     good = ex.encode_example({"device_id": (BL, [b"dev-1"]), "label": (IL, [1]), "score": (FL, [0.25]),
                               "embedding": (FL, [1.0, 2.5]), "tags": (BL, []), "counts": (IL, [-4, 5])})
     other = ex.encode_example({"device_id": (IL, [9]), "label": (IL, [])})

@@ -29,6 +29,7 @@ def test_rewrite(spark, odd, scratch):
 
 
 def test_line_rule(spark):
+    # File contents made up for the test.
     files = [("a", "x\ny"), ("b", "x\r\ny\r\n"), ("c", ""), ("d", "\n"), ("e", "x\rz\r\rq"), ("f", "tab\there ü")]
     df = spark.createDataFrame(files, "path string, content string")
     got = {}
@@ -44,6 +45,7 @@ def test_line_rule(spark):
 
 
 def test_csv_rule(spark):
+    # CSV lines made up for the test, most of them deliberately malformed.
     rows = [
         ("p", 1, "name,age"),
         ("p", 2, "a,1"),
