@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry import workspace
+
 #: Default ceiling for an explicit broadcast, in bytes of in-memory rows.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -157,6 +159,33 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") ->
     return rank_rows(df.orderBy(*order).limit(n), order, name)
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number every row 1..N in the global ``order`` without a single-partition window.
+
+    Rows are range-partitioned on the order and sorted within each partition,
+    so partition ``p`` holds the ``p``-th slice of the order.  Each row's
+    position inside its partition comes from ``monotonically_increasing_id``
+    (partition id in the upper bits, row index in the lower 33).  The numbered
+    rows are written once to the shared work folder - range boundaries come
+    from sampling, so a second evaluation could cut the partitions differently
+    - and the partitions' row counts (one small row per partition) give the
+    offsets, which are broadcast back.  Rows tied on the whole order get
+    consecutive numbers in no particular order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    low_bits = (1 << 33) - 1
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = workspace.materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), "global-rank")
+    part = F.shiftright("_id", 33)
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    ranked = numbered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    position = F.col("_offset") + F.col("_id").bitwiseAND(F.lit(low_bits)) + 1
+    return ranked.withColumn(name, position.cast("long")).drop("_id", "_part", "_offset")
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("rows"))

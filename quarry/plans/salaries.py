@@ -309,6 +309,21 @@ def top_paid_employees(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     return ranked.select("rank", "id", "name", "total")
 
 
+PAYMENTS_RANKED_DUCKDB = """
+SELECT CAST(row_number() OVER (ORDER BY salary DESC NULLS LAST, pay_id) AS BIGINT) AS rank,
+       pay_id, id, salary, paid_at
+FROM salaries
+"""
+
+
+def payments_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its position when ordered by salary descending (NULL
+    last), then pay_id; numbered across partitions, not in a single one."""
+    order = [F.desc_nulls_last("salary"), F.asc("pay_id")]
+    ranked = rel.global_rank(_salaries(spark, data_dir), order)
+    return ranked.select("rank", "pay_id", "id", "salary", "paid_at")
+
+
 # --------------------------------------------------------------------------- copies
 
 

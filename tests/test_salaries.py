@@ -27,6 +27,7 @@ def test_gender_report_matches_sql(spark, which, request, scratch):
         (sal.salary_log, sal.SALARY_LOG_DUCKDB),
         (sal.sql_view_select, sal.EMPLOYEES_COPY_DUCKDB),
         (sal.salary_monthly_totals, sal.SALARY_MONTHLY_TOTALS_DUCKDB),
+        (sal.payments_ranked, sal.PAYMENTS_RANKED_DUCKDB),
     ],
 )
 def test_salary_jobs_match_sql(spark, odd, job, sql):
@@ -73,3 +74,15 @@ def test_sequence_file_keeps_long_keys_and_text(spark, scratch):
     sequence.write_sequence_file(spark.createDataFrame(rows, "key long, value string"), f"{scratch}/s")
     back = sorted(map(tuple, sequence.read_sequence_file(spark, f"{scratch}/s").collect()))
     assert back == sorted(rows)
+
+
+def test_global_rank_is_dense_and_ordered(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.relational import global_rank
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 1000).alias("v"), F.col("id"))
+    ranked = global_rank(df, [F.desc("v"), F.asc("id")], partitions=7).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+    by_rank = [(r["v"], r["id"]) for r in sorted(ranked, key=lambda r: r["rank"])]
+    assert by_rank == sorted(by_rank, key=lambda t: (-t[0], t[1]))
