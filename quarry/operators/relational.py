@@ -95,7 +95,9 @@ def inner_join_keep_keys(
     return left.join(r, left[key] == r[right_key], "inner")
 
 
-def full_join_keep_keys(left: DataFrame, right: DataFrame, key: str, right_key: str) -> DataFrame:
+def full_join_keep_keys(
+    left: DataFrame, right: DataFrame, key: str, right_key: str, limit: int = DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
     """Full outer equi-join keeping both key columns; NULL keys never match.
 
     Planned as a left outer join (which broadcast and adaptive skew splitting
@@ -105,7 +107,7 @@ def full_join_keep_keys(left: DataFrame, right: DataFrame, key: str, right_key:
     """
     r = rename_right(right, key, right_key)
     cols = left.columns + r.columns
-    r_side, _ = broadcast_if_small(r)
+    r_side, _ = broadcast_if_small(r, limit)
     matched_or_left = left.where(F.col(key).isNotNull()).join(r_side, F.col(key) == F.col(right_key), "left_outer")
     null_left = left.where(F.col(key).isNull()).select(
         *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in r.schema.fields]
@@ -117,7 +119,9 @@ def full_join_keep_keys(left: DataFrame, right: DataFrame, key: str, right_key:
     return matched_or_left.select(*cols).unionByName(null_left).unionByName(right_only)
 
 
-def anti_join(left: DataFrame, right: DataFrame, key: str, measure_right: bool = False) -> DataFrame:
+def anti_join(
+    left: DataFrame, right: DataFrame, key: str, measure_right: bool = False, limit: int = DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
     """Left rows whose ``key`` matches no right row (NOT EXISTS semantics).
 
     NULL-key rows always survive and are routed around the shuffle.  The right
@@ -127,7 +131,7 @@ def anti_join(left: DataFrame, right: DataFrame, key: str, measure_right: bool =
     """
     keys = right.select(key).where(F.col(key).isNotNull()).distinct()
     if measure_right:
-        keys, _ = broadcast_if_small(keys)
+        keys, _ = broadcast_if_small(keys, limit)
     matched_side = left.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*left.columns)
     return matched_side.unionByName(left.where(F.col(key).isNull()))
 

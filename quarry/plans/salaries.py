@@ -156,9 +156,12 @@ def gender_totals(
     )
 
 
-def gender_report(salaries: DataFrame, employees: DataFrame) -> DataFrame:
+def gender_report(
+    salaries: DataFrame, employees: DataFrame, broadcast_limit: int = rel.DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
     """The ranked gender report: gender, sum_salary, avg_salary, rank."""
-    return rel.rank_rows(gender_totals(salaries, employees), report_order()).select(
+    totals = gender_totals(salaries, employees, broadcast_limit)
+    return rel.rank_rows(totals, report_order()).select(
         "gender", "sum_salary", "avg_salary", "rank"
     )
 

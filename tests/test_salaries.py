@@ -86,3 +86,23 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
     by_rank = [(r["v"], r["id"]) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert by_rank == sorted(by_rank, key=lambda t: (-t[0], t[1]))
+
+
+def test_shuffle_paths_match_broadcast_paths(spark, odd):
+    from quarry.operators import relational as rel
+
+    pays = sal._salaries(spark, odd)
+    emps = sal._employees(spark, odd)
+    expected = duck(odd, sal.GENDER_REPORT_DUCKDB)
+    assert_same_rows(sal.gender_report(pays, emps, broadcast_limit=0), expected, ordered=True)
+    joined = rel.inner_join_keep_keys(pays, emps, "id", "employee_id", broadcast_right=True, limit=0)
+    assert_same_rows(joined, duck(odd, sal.SALARY_BROADCAST_JOIN_DUCKDB))
+    assert_same_rows(rel.full_join_keep_keys(pays, emps, "id", "employee_id", limit=0), duck(odd, sal.SALARY_FULL_JOIN_DUCKDB))
+    assert_same_rows(rel.anti_join(pays, emps, "id", measure_right=True, limit=0), duck(odd, sal.SALARY_ORPHANS_DUCKDB))
+
+
+def test_measure_bytes_counts_variable_data(spark):
+    from quarry.operators.relational import measure_bytes
+
+    df = spark.createDataFrame([(1, "ab"), (2, None)], "k long, s string")
+    assert measure_bytes(df) == (8 + 8 + 8 + 2) + (8 + 8 + 8 + 0)
