@@ -7,7 +7,7 @@ order; employees is a static table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,10 +18,13 @@ def gender_report(
     payments: DataFrame, employees: DataFrame, report_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the gender report up to date: after each micro-batch the whole
-    report (gender, sum_salary, avg_salary, payments) replaces ``report_dir``.
+    report (gender, sum_salary, avg_salary, payments) is published as a new
+    version ``<report_dir>/batch_id=<n>``; :func:`latest_report` reads the
+    newest committed version, so readers never see a half-written report.
 
     The running sums live in the query's state store, so a restart continues
-    from the last committed batch without counting any payment twice.
+    from the last committed batch without counting any payment twice; a
+    replayed batch rewrites its own version.
     """
     joined = payments.select("id", "salary").join(employees.select("id", "gender"), "id")
     totals = joined.groupBy("gender").agg(
@@ -37,11 +40,16 @@ def gender_report(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report_dir)
+        batch.write.mode("overwrite").parquet(runner.batch_path(report_dir, batch_id))
 
     return runner.run(report.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, trigger)
 
 
+def latest_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The newest completely written version of a published report."""
+    return spark.read.parquet(runner.latest_batch(spark, report_dir))
+
+
 def dedup(payments: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each payment once: a row whose ``pay_id`` has arrived before is dropped.
 

@@ -46,3 +46,25 @@ def read_batch_table(spark: SparkSession, folder: str) -> DataFrame:
 def batch_path(folder: str, batch_id: int) -> str:
     """Folder of one micro-batch; rewriting it on replay keeps the sink exactly-once."""
     return f"{folder}/{BATCH_COLUMN}={batch_id}"
+
+
+def latest_batch(spark: SparkSession, folder: str) -> str:
+    """Path of the highest ``batch_id=<n>`` folder under ``folder`` whose write
+    committed (it holds a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    prefix = f"{BATCH_COLUMN}="
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix) and name[len(prefix) :].isdigit()):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        n = int(name[len(prefix) :])
+        if best is None or n > best:
+            best = n
+    if best is None:
+        raise FileNotFoundError(f"no committed version under {folder}")
+    return batch_path(folder, best)
