@@ -17,10 +17,17 @@ is the layout of Spark's own ``BloomFilter`` (version 1), computed entirely with
 column expressions.
 
 Building explodes each key into its ``k`` positions and ORs bits per word with a
-partially-aggregated ``groupBy(word_index)``.  Probing runs on the distinct
-probe keys only: each key's positions are joined to the words (broadcast when
-the filter's known size allows) and the answers are joined back to the rows, so
-a key carried by a third of all rows is hashed once.
+partially-aggregated ``groupBy(word_index)``.  There are two ways to probe:
+
+* Annotating every row (:func:`might_contain`): when the filter's exact size
+  (known from ``m``) is at most ``INLINE_LIMIT_BITS``, the words become one
+  constant array in the plan, shipped once per stage with the task binary, and
+  each row is tested where it is read - no shuffle, no join.
+* Probing distinct keys (:func:`probe_keys`, and :func:`might_contain` for
+  large filters): each distinct key is exploded into its positions, joined to
+  the word table (broadcast when small) and answered by an aggregate per key,
+  which is then joined back to the rows.  A key carried by a third of all rows
+  is hashed once.
 """
 
 from __future__ import annotations
@@ -40,6 +47,10 @@ SEED_ZERO = -1693959553
 #: Largest filter (in bytes of words) that is sent whole to every task.
 BROADCAST_LIMIT = 256 * 1024 * 1024
 
+#: Largest filter (in bits) probed row by row from a constant word array that
+#: ships with each stage's task binary; larger filters are joined instead.
+INLINE_LIMIT_BITS = 1 << 27
+
 KEY_TYPES = ("long", "string")
 
 
@@ -82,19 +93,29 @@ def key_column(col: Column, key_type: str) -> Column:
     return col.cast("long") if key_type == "long" else col.cast("string")
 
 
-def bit_positions(key: Column, num_bits: int, num_hashes: int) -> Column:
-    """``array<bigint>`` of the ``num_hashes`` bit positions of ``key``."""
+def _hashes(key: Column) -> tuple[Column, Column]:
     seed = F.lit(SEED_ZERO).cast("int")
-    h1 = F.hash(seed, key).cast("long")
-    h2 = F.hash(seed, key, key).cast("long")
+    return F.hash(seed, key).cast("long"), F.hash(seed, key, key).cast("long")
+
+
+def _position(h1: Column, h2: Column, i: int, num_bits: int) -> Column:
+    """Bit position ``i`` (1-based) from the two hashes of a key."""
     mask = F.lit(0xFFFFFFFF).cast("long")
+    combined = (h1 + F.lit(i).cast("long") * h2).bitwiseAND(mask)
+    flipped = F.when(combined >= F.lit(2**31), mask - combined).otherwise(combined)
+    return flipped % F.lit(num_bits).cast("long")
+
 
-    def position(i: Column) -> Column:
-        combined = (h1 + i.cast("long") * h2).bitwiseAND(mask)
-        flipped = F.when(combined >= F.lit(2**31), mask - combined).otherwise(combined)
-        return flipped % F.lit(num_bits).cast("long")
+def bit_positions(key: Column, num_bits: int, num_hashes: int) -> Column:
+    """``array<bigint>`` of the ``num_hashes`` bit positions of ``key``.
 
-    return F.transform(F.sequence(F.lit(1), F.lit(num_hashes)), position)
+    The positions are spelled out one by one (``num_hashes`` is small and
+    fixed when the filter is sized) rather than built with a lambda, so
+    codegen's common-subexpression elimination computes the key and its
+    hashes once per row.
+    """
+    h1, h2 = _hashes(key)
+    return F.array(*[_position(h1, h2, i, num_bits) for i in range(1, num_hashes + 1)])
 
 
 def _bits(key_df: DataFrame, num_bits: int, num_hashes: int) -> DataFrame:
@@ -157,8 +178,55 @@ def _words_for_join(bf: BloomFilter, limit: int) -> DataFrame:
     return F.broadcast(words) if (bf.num_bits // 64) * 24 <= limit else words
 
 
+def can_inline(bf: BloomFilter) -> bool:
+    """Whether the filter is small enough to be probed row by row from a constant."""
+    return bf.num_bits <= INLINE_LIMIT_BITS
+
+
+def word_array(bf: BloomFilter) -> Column:
+    """The filter's words, in order, as one constant ``array<bigint>``.
+
+    The words (``num_bits / 64`` of them, a size known before collecting) are
+    read to the driver once and turned into a single folded literal.
+    """
+    if not can_inline(bf):
+        raise ValueError("filter too large to inline; probe it with a join")
+    rows = bf.words.select("word_index", "word").collect()
+    words = [0] * (bf.num_bits // 64)
+    for r in rows:
+        words[int(r["word_index"])] = int(r["word"])
+    return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+
+
+def contains(words: Column, key: Column, bf: BloomFilter) -> Column:
+    """Row-wise probe: true when all bits of ``key`` are set in ``words``; false for NULL.
+
+    The key's two hashes are computed once and handed to one lambda as the
+    single element of an array, so the bit tests inside it read two fields
+    instead of repeating the key's expression (which the optimizer would
+    otherwise copy into every test when the probe becomes a pushed-down filter).
+    """
+    h1, h2 = _hashes(key)
+    hashes = F.array(F.struct(h1.alias("h1"), h2.alias("h2")))
+
+    def all_bits(hh: Column) -> Column:
+        test = F.lit(True)
+        for i in range(1, bf.num_hashes + 1):
+            p = _position(hh["h1"], hh["h2"], i, bf.num_bits)
+            word = F.element_at(words, F.shiftright(p, 6).cast("int") + F.lit(1))
+            test = test & (F.bit_get(word, p.bitwiseAND(F.lit(63)).cast("int")) == F.lit(1))
+        return test
+
+    return F.when(key.isNull(), F.lit(False)).otherwise(F.exists(hashes, all_bits))
+
+
 def probe_keys(bf: BloomFilter, df: DataFrame, column: str, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """``(_key, might_contain)`` for each distinct non-NULL key of ``df[column]``."""
+    """``(_key, might_contain)`` for each distinct non-NULL key of ``df[column]``.
+
+    The keys' bit positions are joined to the words and the answer is an
+    aggregate per key, so a filter on it stays after the de-duplication
+    (a row-wise test would be pushed below it and run once per input row).
+    """
     keys = _keys(df, column, bf.key_type).distinct()
     bits = _bits(keys, bf.num_bits, bf.num_hashes)
     hit = (F.col("word").bitwiseAND(F.col("bit")) != 0).cast("int")
@@ -170,12 +238,26 @@ def probe_keys(bf: BloomFilter, df: DataFrame, column: str, limit: int = BROADCA
 
 
 def might_contain(
-    bf: BloomFilter, df: DataFrame, column: str, out: str = "might_contain", limit: int = BROADCAST_LIMIT
+    bf: BloomFilter,
+    df: DataFrame,
+    column: str,
+    out: str = "might_contain",
+    limit: int = BROADCAST_LIMIT,
+    row_wise: bool | None = None,
 ) -> DataFrame:
     """``df`` with a boolean ``out`` column: true when all bits of the key are set.
 
     NULL keys answer false.  Rows with the same key get the same answer.
+    By default small filters are tested row by row where the rows are read
+    (no shuffle), large ones through a join on the distinct keys.  Pass
+    ``row_wise=False`` when ``df`` is already one row per key and will be
+    filtered on the answer: a row-wise test would be pushed below the
+    aggregation and run once per input row instead of once per key.
     """
+    if row_wise is None:
+        row_wise = can_inline(bf)
+    if row_wise:
+        return df.withColumn(out, contains(word_array(bf), key_column(F.col(column), bf.key_type), bf))
     answers = probe_keys(bf, df, column, limit)
     key = key_column(F.col(column), bf.key_type)
     joined = df.join(answers, key == answers["_key"], "left")

@@ -190,20 +190,21 @@ def screen(pairs: DataFrame, keys: DataFrame, fpp: float = WATCHLIST_FPP) -> Scr
     """Keep the pairs whose imei is a key: discard what a Bloom filter rules
     out, then confirm the survivors exactly.
 
-    The pairs are counted per imei once (a hot device collapses map-side), the
-    filter is probed with those distinct imeis, and the candidates (hits and
-    false positives, with their pair counts) are written once to the work folder.  The pass count
-    and the exact confirmation then work on the small candidate table; only the
-    final semi-join reads the pairs again.
+    The pairs are counted per imei first (a hot device collapses map-side), so
+    the filter is probed once per distinct imei rather than once per pair.
+    The candidates (hits and false positives, with their pair counts) are
+    written once to the work folder; the pass counts and the exact
+    confirmation use that small table, and only the final semi-join reads the
+    pairs again, with the confirmed imeis broadcast.
     """
     bf = bloom.build(keys, "imei", "string", fpp)
     per_imei = pairs.groupBy("imei").agg(F.count(F.lit(1)).alias("n"))
-    probed = bloom.might_contain(bf, per_imei, "imei").where("might_contain").select("imei", "n")
+    probed = bloom.might_contain(bf, per_imei, "imei", row_wise=False).where("might_contain").select("imei", "n")
     candidates = workspace.materialize(probed, "watchlist-candidates")
     totals = candidates.agg(F.count(F.lit(1)).alias("c"), F.sum("n").alias("p")).first()
     confirmed = candidates.join(keys.select("imei").distinct(), "imei", "left_semi").select("imei")
     hits = pairs.join(confirmed, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
-    return Screening(hits, int(totals["p"] or 0), int(totals["c"]), bf)
+    return Screening(hits, int(totals["p"] or 0), int(totals["c"] or 0), bf)
 
 
 def watchlist_screen_report(spark: SparkSession, data_dir: str, fpp: float = WATCHLIST_FPP) -> DataFrame:

@@ -76,3 +76,16 @@ def test_watchlist_filters(spark, odd, scratch):
     assert audit["bits_set"] <= audit["num_hashes"] * audit["items"]
     merged = dev.bloom_merge(spark, odd)
     assert merged.where(F.col("bits_set") != F.bit_count("word")).count() == 0
+
+
+def test_inline_and_join_probes_agree(spark, monkeypatch):
+    items = spark.range(0, 3000).select((F.col("id") * 31).cast("string").alias("k"))
+    probes = spark.range(0, 9000).select(F.col("id").cast("string").alias("k")).union(
+        spark.createDataFrame([(None,)], "k string")
+    )
+    bf = bloom.build(items, "k", "string", 0.05)
+    inline = sorted(map(tuple, bloom.might_contain(bf, probes, "k").collect()), key=str)
+    monkeypatch.setattr(bloom, "INLINE_LIMIT_BITS", 0)
+    joined = sorted(map(tuple, bloom.might_contain(bf, probes, "k").collect()), key=str)
+    assert inline == joined
+    assert all(ok for k, ok in inline if k is not None and int(k) % 31 == 0 and int(k) < 93000)

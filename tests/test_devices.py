@@ -73,3 +73,16 @@ def test_screen_report(spark, odd):
     hits = duck(odd, dev.WATCHLIST_PREFILTER_DUCKDB)
     assert report["hit_pairs"] == len(hits) and report["hit_imeis"] == hits["imei"].nunique()
     assert report["passed_pairs"] >= report["hit_pairs"] and report["passed_imeis"] >= report["hit_imeis"]
+
+
+def test_screen_paths_agree(spark, odd, monkeypatch):
+    from quarry.operators import bloom
+
+    pairs, keys = dev._pairs(spark, odd), dev._keys(spark, odd)
+    inline = dev.screen(pairs, keys)
+    expected = duck(odd, dev.WATCHLIST_PREFILTER_DUCKDB)
+    assert_same_rows(inline.hits, expected)
+    monkeypatch.setattr(bloom, "INLINE_LIMIT_BITS", 0)
+    joined = dev.screen(pairs, keys)
+    assert_same_rows(joined.hits, expected)
+    assert (inline.passed, inline.candidates) == (joined.passed, joined.candidates)
