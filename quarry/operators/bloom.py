@@ -47,9 +47,10 @@ SEED_ZERO = -1693959553
 #: Largest filter (in bytes of words) that is sent whole to every task.
 BROADCAST_LIMIT = 256 * 1024 * 1024
 
-#: Largest filter (in bits) probed row by row from a constant word array that
-#: ships with each stage's task binary; larger filters are joined instead.
-INLINE_LIMIT_BITS = 1 << 27
+#: Largest filter (in bits, 2 MB of words) probed row by row from a constant
+#: word array that ships with each stage's task binary; every task holds its
+#: own copy of the plan, so larger filters are joined instead.
+INLINE_LIMIT_BITS = 1 << 24
 
 KEY_TYPES = ("long", "string")
 
