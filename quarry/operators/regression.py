@@ -77,8 +77,3 @@ def error_summary(df: DataFrame, fit: LinearFit, label: str) -> DataFrame:
         F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
         F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"),
     )
-
-
-def rmse(df: DataFrame, fit: LinearFit, label: str) -> Column:
-    """Aggregate expression: root mean squared error of ``fit`` over ``df``'s rows."""
-    return F.sqrt(F.avg((F.col(label).cast("double") - fit.predict()) ** 2))

@@ -8,8 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the schema stored in the file."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder with its stored schema."""
-    return spark.read.parquet(path)

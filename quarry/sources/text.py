@@ -56,8 +56,3 @@ def read_whole_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
     )
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a text folder as one ``value`` row per line."""
-    return spark.read.text(folder)

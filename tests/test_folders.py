@@ -29,3 +29,19 @@ def test_record_files_from_folder(spark, scratch):
     files = tfr.read_record_files(spark, scratch, "*.tfrecord")
     health = {os.path.basename(r["path"]): (r["good"], r["truncated"]) for r in records.file_health(tfr.split_frames(files)).collect()}
     assert health == {"part-0.tfrecord": (2, False), "part-1.tfrecord": (0, True)}
+
+
+def test_text_files_arriving_as_a_stream(spark, scratch):
+    from quarry.streaming import files, runner
+
+    landing, table, ck = (os.path.join(scratch, n) for n in ("landing", "table", "ck"))
+    os.makedirs(landing)
+    # File contents made up for the test, arriving in two waves.
+    waves = [{"a.txt": "x\ny\n", "b.txt": ""}, {"c.txt": "p\r\nq"}]
+    for wave in waves:
+        for name, body in wave.items():
+            with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as fh:
+                fh.write(body)
+        files.text_lines(files.read_text_stream(spark, landing), table, ck)
+    got = sorted((os.path.basename(r["path"]), r["line_no"], r["value"]) for r in runner.read_file_sink(spark, table).collect())
+    assert got == [("a.txt", 1, "x"), ("a.txt", 2, "y"), ("c.txt", 1, "p"), ("c.txt", 2, "q")]
