@@ -47,12 +47,34 @@ def whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_whole_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the zero-length files under ``folder`` (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    listing = fs.listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith(("_", ".")):
+            found.append(status.getPath().toString())
+    return found
+
+
+def read_whole_text_files(spark: SparkSession, folder: str, include_empty: bool = True) -> DataFrame:
     """Read every file under ``folder`` whole as ``(path, content)``.
 
-    Spark's whole-text reader returns no row for an empty file; callers that
-    must count empty files should list them from a file table instead.
+    Spark's whole-text reader returns no row for an empty file; with
+    ``include_empty`` those files are listed from the file system and added
+    with empty content, so every file counts once.
     """
-    return spark.read.text(folder, wholetext=True).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
     )
+    if include_empty:
+        empties = empty_files(spark, folder)
+        if empties:
+            rows = spark.createDataFrame([(p, "") for p in empties], "path string, content string")
+            files = files.unionByName(rows)
+    return files

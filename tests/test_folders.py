@@ -9,7 +9,8 @@ from quarry.sources import tfrecord as tfr
 
 
 def test_whole_text_files_from_folder(spark, scratch):
-    contents = {"a.log": "one\r\ntwo\n", "b.log": "x\ry", "c.log": "tail without newline ü"}
+    # File contents made up for the test, an empty file among them.
+    contents = {"a.log": "one\r\ntwo\n", "b.log": "x\ry", "c.log": "tail without newline ü", "d.log": ""}
     for name, body in contents.items():
         with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
             fh.write(body)
@@ -18,6 +19,8 @@ def test_whole_text_files_from_folder(spark, scratch):
     assert got == contents
     lines = {(os.path.basename(r["path"]), r["line_no"]): r["value"] for r in text.lines(files).collect()}
     assert lines[("a.log", 2)] == "two" and lines[("b.log", 2)] == "y" and len(lines) == 5
+    paths = {r["path"] for r in files.collect()}
+    assert len(paths) == 4 and len({p[: p.rindex("/")] for p in paths}) == 1
 
 
 def test_record_files_from_folder(spark, scratch):
