@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.operators import bloom
 from quarry.sources import tsv
 from quarry.streaming import runner
 
@@ -43,16 +44,26 @@ def ingested_rejects(table: DataFrame) -> DataFrame:
 
 
 def watchlist_alerts(
-    lines: DataFrame, keys: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    lines: DataFrame,
+    keys: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    fpp: float = 0.01,
 ) -> StreamingQuery:
     """Append one alert per arriving pair whose imei is a watchlist key.
 
-    ``keys`` is a static table of distinct keys (``imei``); the stream-static
-    join is planned as a broadcast when the key table is small.
+    ``keys`` is a static table of keys (``imei``).  A Bloom filter over them is
+    built when the query starts; if it is small enough to ship with the tasks,
+    every arriving pair is tested where it is read and only the survivors reach
+    the exact stream-static semi-join, which is planned as a broadcast when the
+    key table is small and otherwise shuffles just those survivors.
     """
     pairs = tsv.valid_pairs(lines)
-    alerts = pairs.join(keys.select("imei").distinct(), "imei", "left_semi").select(
-        "file_name", "line_no", "imei", "feature"
-    )
+    distinct_keys = keys.select("imei").distinct()
+    screen = bloom.build(distinct_keys, "imei", "string", fpp)
+    if bloom.can_inline(screen):
+        pairs = bloom.might_contain(screen, pairs, "imei", "_maybe", row_wise=True).where("_maybe").drop("_maybe")
+    alerts = pairs.join(distinct_keys, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
     writer = alerts.writeStream.format("parquet").option("path", table_dir).outputMode("append")
     return runner.run(writer, checkpoint_dir, trigger)
