@@ -31,25 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint()`` has a folder.
-
-    The configured ``spark.checkpoint.dir`` is used as is; this only registers
-    it with the context when the context has none yet.
-    """
-    sc = spark.sparkContext
-    current = None
-    try:
-        current = sc.getCheckpointDir()
-    except Exception:
-        current = None
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
-
-
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
