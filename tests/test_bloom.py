@@ -89,3 +89,22 @@ def test_inline_and_join_probes_agree(spark, monkeypatch):
     joined = sorted(map(tuple, bloom.might_contain(bf, probes, "k").collect()), key=str)
     assert inline == joined
     assert all(ok for k, ok in inline if k is not None and int(k) % 31 == 0 and int(k) < 93000)
+
+
+def test_audit_bound_and_merge_law(spark, sf001):
+    audit = dev.bloom_audit(spark, sf001).first()
+    p, n = 0.01, audit["probes"]
+    assert audit["fp_rate"] <= p + 3 * math.sqrt(p / n) + 0.005
+    assert audit["fill_ratio"] == audit["bits_set"] / audit["num_bits"]
+    keys = dev._keys(spark, sf001)
+    ids = dev._employee_ids(spark, sf001)
+    total = bloom.count_items(keys, "imei", "string") + bloom.count_items(ids, "id", "long")
+    m, k = bloom.optimal_size(total, p)
+    a = bloom.build(keys, "imei", "string", num_bits=m, num_hashes=k)
+    b = bloom.build(ids, "id", "long", num_bits=m, num_hashes=k)
+    wa = {r["word_index"]: r["word"] for r in a.words.collect()}
+    wb = {r["word_index"]: r["word"] for r in b.words.collect()}
+    merged = {r["word_index"]: (r["word"], r["bits_set"]) for r in dev.bloom_merge(spark, sf001).collect()}
+    assert set(merged) == set(range(m // 64))
+    assert all(merged[i][0] == (wa[i] | wb[i]) for i in merged)
+    assert sum(bs for _, bs in merged.values()) <= bloom.bits_set(a) + bloom.bits_set(b)
