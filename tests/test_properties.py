@@ -151,3 +151,37 @@ def test_bloom_has_no_false_negatives(spark, keys, fpp):
     m, k = bloom.optimal_size(len(keys), fpp)
     assert (bf.num_bits, bf.num_hashes) == (m, k) and bloom.bits_set(bf) <= k * len(keys)
     assert m >= -len(keys) * math.log(fpp) / math.log(2) ** 2 - 1
+
+
+@SETTINGS
+@given(
+    st.lists(st.lists(st.binary(max_size=40), max_size=6), min_size=1, max_size=12),
+    st.lists(st.floats(0, 1), min_size=12, max_size=12),
+)
+def test_record_framing_recovers_whole_frames(spark, files, cuts):
+    from quarry.plans import records
+    from quarry.sources import tfrecord as tfr
+
+    # Record files made up for the test, each cut at a random length.
+    rows, expected = [], {}
+    for i, payloads in enumerate(files):
+        whole = tfr.encode_file(payloads)
+        cut = int(len(whole) * cuts[i])
+        content = whole[:cut]
+        ends, pos = [], 0
+        for p in payloads:
+            pos += 16 + len(p)
+            ends.append(pos)
+        complete = [p for p, end in zip(payloads, ends) if end <= cut]
+        truncated = cut not in [0] + ends
+        rows.append((f"f{i}", bytearray(content)))
+        expected[f"f{i}"] = (complete, truncated, len(content))
+    frames = tfr.split_frames(spark.createDataFrame(rows, "path string, content binary")).cache()
+    health = {r["path"]: (r["good"], r["bad_checksum"], r["truncated"], r["bytes"]) for r in records.file_health(frames).collect()}
+    good = {}
+    for r in records.good_frames(frames).orderBy("path", "record_no").collect():
+        good.setdefault(r["path"], []).append(bytes(r["payload"]))
+    for path, (complete, truncated, size) in expected.items():
+        assert health[path] == (len(complete), 0, truncated, size)
+        assert good.get(path, []) == complete
+    frames.unpersist()
