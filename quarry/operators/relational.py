@@ -175,11 +175,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     - and the partitions' row counts (one small row per partition) give the
     offsets, which are broadcast back.  Rows tied on the whole order get
     consecutive numbers in no particular order.
+
+    Without ``partitions`` the range partitions are sized by adaptive
+    execution (it only merges neighbouring ranges, so the order holds).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     low_bits = (1 << 33) - 1
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     numbered = workspace.materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), "global-rank")
     part = F.shiftright("_id", 33)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
