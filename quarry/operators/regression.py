@@ -62,6 +62,16 @@ def fit_ols(
     return LinearFit(list(features), model.coefficients.toArray().tolist(), float(model.intercept), model)
 
 
+def load_fit(path: str, features: Sequence[str]) -> LinearFit:
+    """A model saved by ``LinearFit.model.write().save(path)``, ready to score
+    rows that carry ``features`` (in the order it was fitted with)."""
+    model = LinearRegressionModel.load(path)
+    coefficients = model.coefficients.toArray().tolist()
+    if len(coefficients) != len(features):
+        raise ValueError(f"model has {len(coefficients)} coefficients for {len(features)} features")
+    return LinearFit(list(features), coefficients, float(model.intercept), model)
+
+
 def error_summary(df: DataFrame, fit: LinearFit, label: str) -> DataFrame:
     """One row: ``rows``, ``rmse`` and ``r2`` of ``fit`` over ``df``."""
     y = F.col(label).cast("double")
