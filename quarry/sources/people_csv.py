@@ -14,9 +14,11 @@ which columns a query reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources import text
+
 #: One CSV field: a quoted field (doubled quotes inside), or an unquoted one
 #: that does not start with a quote and holds no comma (possibly empty).
 FIELD = r'("(?:[^"]|"")*"|(?:[^",][^,]*)?)'
@@ -76,3 +78,14 @@ def rejects(lines: DataFrame) -> DataFrame:
     f = _fields(lines).where(~F.col("kept"))
     reason = F.when(~F.col("two_fields"), F.lit("fields")).otherwise(F.lit("age"))
     return f.select("file_name", "line_no", "line", reason.alias("reason"))
+
+
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files under ``folder`` as ``(file_name, line_no, line)`` rows.
+
+    Each file is read whole and split into numbered lines (LF, CRLF or CR),
+    so line 1 of every file - its header - is known without relying on read
+    order.
+    """
+    lines = text.lines(text.read_whole_text_files(spark, folder, include_empty=False))
+    return lines.select(F.col("path").alias("file_name"), "line_no", F.col("value").alias("line"))

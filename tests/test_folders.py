@@ -48,3 +48,18 @@ def test_text_files_arriving_as_a_stream(spark, scratch):
         files.text_lines(files.read_text_stream(spark, landing), table, ck)
     got = sorted((os.path.basename(r["path"]), r["line_no"], r["value"]) for r in runner.read_file_sink(spark, table).collect())
     assert got == [("a.txt", 1, "x"), ("a.txt", 2, "y"), ("c.txt", 1, "p"), ("c.txt", 2, "q")]
+
+
+def test_people_csv_from_folder(spark, scratch):
+    from quarry.sources import people_csv
+
+    # CSV files made up for the test; the second header is spelled differently.
+    files = {"p1.csv": "name,age\na,1\nb,x\n", "p2.csv": "Name,Age\r\n\"c, d\",3\r\n\r\ne,\r\n"}
+    for name, body in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    lines = people_csv.read_csv_lines(spark, scratch)
+    kept = sorted((os.path.basename(r["file_name"]), r["line_no"], r["name"], r["age"]) for r in people_csv.load(lines).collect())
+    assert kept == [("p1.csv", 2, "a", 1), ("p2.csv", 2, "c, d", 3), ("p2.csv", 4, "e", None)]
+    rejects = [(os.path.basename(r["file_name"]), r["line_no"], r["reason"]) for r in people_csv.rejects(lines).collect()]
+    assert rejects == [("p1.csv", 3, "age")]
