@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 TERMINATOR = r"\r\n|\r|\n"
 
 
-def split_lines(content: Column) -> Column:
-    """``array<string>`` of the lines of ``content``."""
-    parts = F.split(content, TERMINATOR, -1)
+#: Line feed only, for formats whose lines may keep a carriage return.
+LF = "\n"
+
+
+def split_lines(content: Column, terminator: str = TERMINATOR) -> Column:
+    """``array<string>`` of the lines of ``content`` (``terminator`` is a regex)."""
+    parts = F.split(content, terminator, -1)
     last_empty = F.element_at(parts, -1) == F.lit("")
     return F.when(last_empty, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
 
@@ -30,9 +34,10 @@ def count_lines(content: Column) -> Column:
     return (terminators + F.when(open_tail, 1).otherwise(0)).cast("long")
 
 
-def lines(files: DataFrame) -> DataFrame:
+def lines(files: DataFrame, terminator: str = TERMINATOR) -> DataFrame:
     """One row per line: ``path, line_no`` (1-based), ``value``."""
-    return files.select("path", F.posexplode(split_lines(F.col("content"))).alias("pos", "value")).select(
+    exploded = F.posexplode(split_lines(F.col("content"), terminator)).alias("pos", "value")
+    return files.select("path", exploded).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"), "value"
     )
 

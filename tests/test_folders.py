@@ -63,3 +63,18 @@ def test_people_csv_from_folder(spark, scratch):
     assert kept == [("p1.csv", 2, "a", 1), ("p2.csv", 2, "c, d", 3), ("p2.csv", 4, "e", None)]
     rejects = [(os.path.basename(r["file_name"]), r["line_no"], r["reason"]) for r in people_csv.rejects(lines).collect()]
     assert rejects == [("p1.csv", 3, "age")]
+
+
+def test_feature_files_from_folder(spark, scratch):
+    from quarry.sources import tsv
+
+    # Feature files made up for the test, one with CRLF line ends and a bad line.
+    files = {"f1.tsv": "111\ta\n222\tb\t\n", "f2.tsv": "333\tc\r\nonly-one-field\r\n"}
+    for name, body in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    lines = tsv.read_feature_files(spark, scratch)
+    pairs = sorted((os.path.basename(r["file_name"]), r["line_no"], r["imei"], r["feature"]) for r in tsv.valid_pairs(lines).collect())
+    assert pairs == [("f1.tsv", 1, "111", "a"), ("f1.tsv", 2, "222", "b"), ("f2.tsv", 1, "333", "c")]
+    rejects = [(os.path.basename(r["file_name"]), r["line_no"], r["fields"]) for r in tsv.rejected_lines(lines).collect()]
+    assert rejects == [("f2.tsv", 2, 1)]
