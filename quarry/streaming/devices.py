@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import bloom
+from quarry.operators import relational as rel
 from quarry.sources import tsv
 from quarry.streaming import runner
 
@@ -50,20 +51,24 @@ def watchlist_alerts(
     checkpoint_dir: str,
     trigger: dict | None = None,
     fpp: float = 0.01,
+    broadcast_limit: int = rel.DEFAULT_BROADCAST_LIMIT,
 ) -> StreamingQuery:
     """Append one alert per arriving pair whose imei is a watchlist key.
 
-    ``keys`` is a static table of keys (``imei``).  A Bloom filter over them is
-    built when the query starts; if it is small enough to ship with the tasks,
-    every arriving pair is tested where it is read and only the survivors reach
-    the exact stream-static semi-join, which is planned as a broadcast when the
-    key table is small and otherwise shuffles just those survivors.
+    ``keys`` is a static table of keys (``imei``).  When the distinct keys
+    measure small they are broadcast and the stream-static semi-join runs
+    where the pairs are read.  Otherwise a Bloom filter over them is built
+    when the query starts and, if it is small enough to ship with the tasks,
+    every arriving pair is tested where it is read, so only the survivors are
+    shuffled into the exact semi-join.
     """
     pairs = tsv.valid_pairs(lines)
     distinct_keys = keys.select("imei").distinct()
-    screen = bloom.build(distinct_keys, "imei", "string", fpp)
-    if bloom.can_inline(screen):
-        pairs = bloom.might_contain(screen, pairs, "imei", "_maybe", row_wise=True).where("_maybe").drop("_maybe")
-    alerts = pairs.join(distinct_keys, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
+    keys_side, small = rel.broadcast_if_small(distinct_keys, broadcast_limit)
+    if not small:
+        screen = bloom.build(distinct_keys, "imei", "string", fpp)
+        if bloom.can_inline(screen):
+            pairs = bloom.might_contain(screen, pairs, "imei", "_maybe", row_wise=True).where("_maybe").drop("_maybe")
+    alerts = pairs.join(keys_side, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
     writer = alerts.writeStream.format("parquet").option("path", table_dir).outputMode("append")
     return runner.run(writer, checkpoint_dir, trigger)
