@@ -157,8 +157,9 @@ def group_thresholds(measured: DataFrame, tests: list[Rule]) -> DataFrame:
     own = fences(sketches, "own")
     lang = fences(by_lang, "of_lang").withColumnsRenamed({"lang": "_lang", "docs": "_docs"})
     # One row, of two numbers per rule, joins the plan as constants.
-    every = fences(overall, "of_all").select("of_all.*").first().asDict()
-    of_all = F.struct(*[F.lit(value).cast("double").alias(name) for name, value in every.items()])
+    every = fences(overall.where("docs > 0"), "of_all").select("of_all.*")
+    usual = every.first() or dict.fromkeys(every.columns)
+    of_all = F.struct(*[F.lit(usual[name]).cast("double").alias(name) for name in every.columns])
     wider = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang")))
     fence = (
         F.when(F.col("docs") >= MIN_GROUP, F.col("own"))
