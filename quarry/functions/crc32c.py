@@ -9,6 +9,7 @@ long enough.  The polynomial is the reflected Castagnoli polynomial
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -16,6 +17,8 @@ POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 
 #: Largest padded block (payloads x longest length) processed at once.
+#: Buffers longer than this are cut into pieces of so many bytes.
+_LONG, _PIECE = 8192, 1024
 _BLOCK_BYTES = 32 * 1024 * 1024
 
 
@@ -48,6 +51,42 @@ def mask(crc: int) -> int:
     return (rotated + MASK_DELTA) & 0xFFFFFFFF
 
 
+def _zero_bytes(state: np.ndarray, n: int) -> np.ndarray:
+    """Checksum registers after ``n`` zero bytes."""
+    for _ in range(n):
+        state = TABLE[state & 0xFF] ^ (state >> 8)
+    return state
+
+
+@lru_cache(maxsize=1)
+def _skip_piece() -> list[list[int]]:
+    """For each byte of the register, what its 256 values become after a piece of zeros."""
+    values = np.arange(256, dtype=np.uint32)
+    return [_zero_bytes(values << np.uint32(8 * i), _PIECE).tolist() for i in range(4)]
+
+
+def _crc_of_long(buffer: bytes | memoryview) -> int:
+    """CRC32C of a long buffer: all pieces at once, then joined in order.
+
+    The register is linear in its input: the checksum of two parts is that of
+    the first carried over as many zero bytes as the second has, XOR that of the
+    second.  Zeros in front change nothing, so the first piece is filled up.
+    """
+    data = np.frombuffer(buffer, np.uint8)
+    block = np.zeros(-(-data.size // _PIECE) * _PIECE, np.uint8)
+    block[block.size - data.size :] = data
+    block[block.size - data.size :][:4] ^= 0xFF  # the same as starting with all bits set
+    columns = np.ascontiguousarray(block.reshape(-1, _PIECE).T)
+    pieces = np.zeros(columns.shape[1], np.uint32)
+    for column in columns:
+        pieces = TABLE[(pieces ^ column) & 0xFF] ^ (pieces >> 8)
+    a, b, c, d = _skip_piece()
+    state = 0
+    for piece in pieces.tolist():
+        state = a[state & 255] ^ b[state >> 8 & 255] ^ c[state >> 16 & 255] ^ d[state >> 24] ^ piece
+    return state ^ 0xFFFFFFFF
+
+
 def crc32c_many(buffers: Sequence[bytes | memoryview]) -> np.ndarray:
     """CRC32C of every buffer, vectorized across buffers."""
     n = len(buffers)
@@ -57,6 +96,9 @@ def crc32c_many(buffers: Sequence[bytes | memoryview]) -> np.ndarray:
     lengths = np.fromiter((len(b) for b in buffers), dtype=np.int64, count=n)
     order = np.argsort(-lengths, kind="stable")
     start = 0
+    while start < n and lengths[order[start]] > _LONG:
+        out[order[start]] = _crc_of_long(buffers[order[start]])
+        start += 1
     while start < n:
         longest = int(lengths[order[start]])
         if longest == 0:
@@ -64,10 +106,6 @@ def crc32c_many(buffers: Sequence[bytes | memoryview]) -> np.ndarray:
             break
         rows = max(1, min(n - start, _BLOCK_BYTES // longest))
         idx = order[start : start + rows]
-        if rows == 1 and longest > _BLOCK_BYTES:
-            out[idx[0]] = crc32c(buffers[idx[0]])
-            start += 1
-            continue
         block = np.zeros((rows, longest), dtype=np.uint8)
         for r, i in enumerate(idx):
             b = np.frombuffer(buffers[i], dtype=np.uint8)

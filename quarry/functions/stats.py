@@ -13,44 +13,44 @@ _TINY = 1e-300
 _MAX_ITER = 10_000_000
 
 
+def _factor(a: float, x: float) -> float:
+    """x**a * exp(-x) / gamma(a), accurate for large a too.
+
+    For large a the logarithm is split into a part that depends on how far x is
+    from a and Stirling's series, so no two huge terms cancel.
+    """
+    if a < 100:
+        return math.exp(a * math.log(x) - x - math.lgamma(a))
+    away = (x - a) / a
+    stirling = 1 / (12 * a) - 1 / (360 * a**3)
+    return math.sqrt(a / (2 * math.pi)) * math.exp(a * (math.log1p(away) - away) - stirling)
+
+
 def _lower_series(a: float, x: float) -> float:
     """Regularized lower gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    n = 0
-    while n < _MAX_ITER:
-        n += 1
+    term = total = 1.0 / a
+    for n in range(1, _MAX_ITER):
         term *= x / (a + n)
         total += term
         if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+            return total * _factor(a, x)
+    raise ArithmeticError(f"no convergence for shape {a} at {x}")
 
 
 def _upper_fraction(a: float, x: float) -> float:
     """Regularized upper gamma Q(a, x) by its continued fraction (x >= a + 1)."""
     b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
+    c, d = 1.0 / _TINY, 1.0 / b
     h = d
-    i = 0
-    while i < _MAX_ITER:
-        i += 1
+    for i in range(1, _MAX_ITER):
         an = -i * (i - a)
         b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    log_q = -x + a * math.log(x) - math.lgamma(a) + math.log(h)
-    return math.exp(log_q)
+        d = 1.0 / (an * d + b or _TINY)
+        c = b + an / c or _TINY
+        h *= d * c
+        if abs(d * c - 1.0) < _EPS:
+            return h * _factor(a, x)
+    raise ArithmeticError(f"no convergence for shape {a} at {x}")
 
 
 def chi2_sf(statistic: float, dof: int) -> float:

@@ -188,7 +188,7 @@ def salary_gender_report(spark: SparkSession, data_dir: str, out_dir: str | None
     headerless CSV file to ``out_dir``; a rerun adds a second copy.
     """
     report = workspace.materialize(gender_report(_salaries(spark, data_dir), _employees(spark, data_dir)), "gender-report")
-    append_report_csv(report, workspace.output_dir(spark, "salary_gender_report", out_dir))
+    append_report_csv(report, workspace.kept_dir(spark, "salary_gender_report", out_dir))
     return report.orderBy("rank")
 
 

@@ -27,6 +27,11 @@ FIELD = r'("(?:[^"]|"")*"|(?:[^",][^,]*)?)'
 #: anchors at the very end, so a trailing carriage return stays in the field.
 TWO_FIELDS = "^" + FIELD + "," + FIELD + r"\z"
 
+#: The same line for Spark.  The possessive repetitions never go back, so a
+#: quoted field may be of any length.
+LONG_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?:[^",][^,]*+)?+)'
+LONG_TWO_FIELDS = "^" + LONG_FIELD + "," + LONG_FIELD + r"\z"
+
 INTEGER = r"^[+-]?[0-9]+\z"
 
 SCHEMA = "file_name string, line_no bigint, name string, age int"
@@ -44,9 +49,9 @@ def _fields(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        F.col("line").rlike(TWO_FIELDS).alias("two_fields"),
-        F.regexp_extract("line", TWO_FIELDS, 1).alias("_raw1"),
-        F.regexp_extract("line", TWO_FIELDS, 2).alias("_raw2"),
+        F.col("line").rlike(LONG_TWO_FIELDS).alias("two_fields"),
+        F.regexp_extract("line", LONG_TWO_FIELDS, 1).alias("_raw1"),
+        F.regexp_extract("line", LONG_TWO_FIELDS, 2).alias("_raw2"),
     )
     values = raw.select(
         "file_name",

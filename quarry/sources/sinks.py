@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: CSV options that keep values exactly as stored (no trimming of spaces).
-CSV_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: CSV options that keep values as stored: spaces stay, quotes are doubled, text
+#: may hold line breaks, empty text is written as "" and NULL as \\N.
+CSV_VERBATIM = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "nullValue": "\\N",
+}
 
 
 def _spread(df: DataFrame, files: int | None) -> DataFrame:

@@ -73,6 +73,8 @@ _ARROW_EXAMPLES = pa.schema(
 
 #: Frames gathered before their checksums are verified and emitted together.
 _FLUSH_FRAMES = 20000
+#: Payload bytes gathered at most before that, so a batch stays far below 2 GiB.
+_FLUSH_BYTES = 64 << 20
 
 _HEADER = struct.Struct("<QI")
 _CHECK = struct.Struct("<I")
@@ -86,10 +88,16 @@ class _FrameBuffer:
         self.pending: list[int] = []
         self.payloads: list[bytes] = []
         self.checks: list[int] = []
+        self.bytes = 0
+
+    @property
+    def full(self) -> bool:
+        return len(self.payloads) >= _FLUSH_FRAMES or self.bytes >= _FLUSH_BYTES
 
     def frame(self, path: str, record_no: int, payload: bytes, check: int) -> None:
         self.pending.append(len(self.rows))
         self.payloads.append(payload)
+        self.bytes += len(payload)
         self.checks.append(check)
         self.rows.append([path, record_no, None, payload, None, None])
 
@@ -111,7 +119,8 @@ class _FrameBuffer:
         return batch
 
 
-def _walk(out: _FrameBuffer, path: str, content: bytes) -> None:
+def _walk(out: _FrameBuffer, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    """Add a file's frames to ``out``, handing on its rows whenever it is full."""
     n = len(content)
     pos = 0
     record_no = 0
@@ -131,6 +140,8 @@ def _walk(out: _FrameBuffer, path: str, content: bytes) -> None:
         out.frame(path, record_no, content[start:stop], _CHECK.unpack_from(content, stop)[0])
         record_no += 1
         pos = stop + 4
+        if out.full:
+            yield out.flush()
     out.row(path, record_no, END, file_bytes=n, truncated=truncated)
 
 
@@ -140,9 +151,7 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            _walk(out, path, contents[i].as_py() or b"")
-            if len(out.payloads) >= _FLUSH_FRAMES:
-                yield out.flush()
+            yield from _walk(out, path, contents[i].as_py() or b"")
     last = out.flush()
     if last is not None:
         yield last

@@ -67,24 +67,29 @@ def monthly_totals(
     employees: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    lateness: str = "31 days",
+    lateness: str = "90 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append per (month, gender) totals once a month is closed by event time.
 
-    A month closes when the latest month seen so far is more than ``lateness``
-    past its start; payments for a closed month that arrive afterwards are
-    dropped as too late.  Rows: month, gender, payments, sum_salary, avg_salary.
+    A month closes when a payment has been seen that is more than ``lateness``
+    past its end, so every month stays open equally long; payments for a closed
+    month that arrive afterwards are dropped as too late.  The last months of a
+    finished stream stay open and are not in the table.  Rows: month, gender,
+    payments, sum_salary, avg_salary.
     """
     joined = payments.select("id", "salary", "paid_at").join(employees.select("id", "gender"), "id")
-    by_month = joined.withColumn("month", F.date_trunc("month", F.col("paid_at"))).withWatermark("month", lateness)
-    totals = by_month.groupBy("month", "gender").agg(
+    timed = joined.withColumn("paid_at", F.col("paid_at").cast("timestamp")).withWatermark("paid_at", lateness)
+    # Grouping by the month's last instant as event time closes it by its end, not its start.
+    end = F.date_trunc("month", F.col("paid_at")) + F.expr("interval 1 month") - F.expr("interval 1 microsecond")
+    delay = timed.schema["paid_at"].metadata
+    totals = timed.withColumn("end", end.alias("end", metadata=delay)).groupBy("end", "gender").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("salary").cast("long").alias("sum_salary"),
         F.count("salary").alias("_n"),
     )
     out = totals.select(
-        F.col("month").cast("timestamp_ntz").alias("month"),
+        F.date_trunc("month", F.col("end")).cast("timestamp_ntz").alias("month"),
         "gender",
         "payments",
         "sum_salary",

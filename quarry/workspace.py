@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Folders named by :func:`fresh_dir` and not removed yet.
+_MADE: list[str] = []
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as configured for the cluster."""
     root = None
@@ -33,7 +37,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+    _MADE.append(folder)
+    return folder
+
+
+def remove_intermediate(spark: SparkSession) -> None:
+    """Delete the folders that :func:`fresh_dir` has named in this process.
+
+    Call it when the results of the jobs so far have been read or written
+    elsewhere: DataFrames that still read those folders fail afterwards.
+    """
+    while _MADE:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def kept_dir(spark: SparkSession, job: str, given: str | None) -> str:
+    """Where ``job`` keeps what later runs or other jobs look for.
+
+    ``given`` when the caller named a folder.  Else the folder called ``job``
+    under ``spark.quarry.output.dir``, or under the configured checkpoint folder
+    when that is not set: the same one in every run and session.
+    """
+    if given:
+        return given.rstrip("/")
+    root = spark.conf.get("spark.quarry.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(root or checkpoint_root(spark)).rstrip('/')}/quarry-output/{job}"
 
 
 def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
