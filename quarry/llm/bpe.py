@@ -37,7 +37,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded words that a worker remembers before it starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
 #: Finds white space at an end of a piece between single spaces.
 EDGE_SPACE = re.compile(r"[^\S ](?: |$)|(?:^| )[^\S ]").search
 #: Words that share one trie.
@@ -97,7 +97,7 @@ class Vocabulary:
         """Whether two tokens stay as they are when their texts are encoded together."""
         pair = (before, token)
         if pair not in self.follows:
-            if len(self.follows) >= 4 * MAX_WORDS:
+            if len(self.follows) >= MAX_WORDS:
                 self.follows.clear()
             self.follows[pair] = self.merge(before + token) == [before, token]
         return self.follows[pair]
