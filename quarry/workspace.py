@@ -49,8 +49,14 @@ def remove_intermediate(spark: SparkSession) -> None:
     elsewhere: DataFrames that still read those folders fail afterwards.
     """
     while _MADE:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        discard(spark, _MADE[-1])
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete one folder of :func:`fresh_dir` before the others, once no later step reads it."""
+    _MADE.remove(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def kept_dir(spark: SparkSession, job: str, given: str | None) -> str:
