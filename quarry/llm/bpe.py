@@ -67,6 +67,7 @@ class Vocabulary:
         self.ids = {raw(token): i for token, i in spec["model"]["vocab"].items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}
+        self.parts = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = {i: token for token, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
         self.lengths = np.zeros(max(tokens) + 1, np.int32)
@@ -78,6 +79,7 @@ class Vocabulary:
         self.special_pattern = regex.compile(f"({'|'.join(names)})") if names else None
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.follows: dict[tuple[bytes, bytes], bool] = {}
+        self.whole: dict[bytes, bool] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -99,15 +101,39 @@ class Vocabulary:
         if pair not in self.follows:
             if len(self.follows) >= MAX_WORDS:
                 self.follows.clear()
-            self.follows[pair] = self.merge(before + token) == [before, token]
+            self.follows[pair] = self.is_whole(token) and self.stay_apart(before, token)
         return self.follows[pair]
 
+    def is_whole(self, token: bytes) -> bool:
+        """Whether the text of a token is encoded as that token."""
+        if token not in self.whole:
+            self.whole[token] = self.merge(token) == [token]
+        return self.whole[token]
+
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether no merge joins two neighbouring tokens while they are built.
+
+        Undoes their merges from the last one back.  The parts that then meet must
+        not merge before the step undone; of equal merges the left one comes first.
+        """
+        never = limit = len(self.ranks)
+        while self.ranks.get((left, right), never) >= limit:
+            left_made, _, left_end = self.parts.get(left, (-1, b"", b""))
+            right_made, right_start, _ = self.parts.get(right, (-1, b"", b""))
+            if left_made == right_made == -1:
+                return True
+            if right_made >= left_made:
+                limit, right = right_made + 1, right_start
+            else:
+                limit, left = left_made, left_end
+        return False
+
     def last_token(self, path: bytes, last: list[bytes]) -> bytes:
         """The last token of the encoding of ``path``, given those of its prefixes."""
         ids, end = self.ids, len(path)
         for start in range(max(0, end - self.longest), end):
             token = path[start:]
-            if token in ids and (self.can_follow(token, last[start]) if start else self.merge(token) == [token]):
+            if token in ids and (self.can_follow(token, last[start]) if start else self.is_whole(token)):
                 return token
         raise ValueError(f"the vocabulary cannot encode {path[-20:]!r}")
 
