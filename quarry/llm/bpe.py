@@ -40,8 +40,6 @@ SPLIT_PATTERN = (
 MAX_WORDS = 600_000
 #: Finds white space at an end of a piece between single spaces.
 EDGE_SPACE = re.compile(r"[^\S ](?: |$)|(?:^| )[^\S ]").search
-#: Words that share one trie.
-TRIE_WORDS = 20_000
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -128,38 +126,32 @@ class Vocabulary:
                 limit, left = left_made, left_end
         return False
 
-    def last_token(self, path: bytes, last: list[bytes]) -> bytes:
-        """The last token of the encoding of ``path``, given those of its prefixes."""
-        ids, end = self.ids, len(path)
+    def last_token(self, word: bytes, end: int, last: list[bytes]) -> bytes:
+        """The last token of the encoding of ``word[:end]``, given those of its prefixes."""
+        ids = self.ids
         for start in range(max(0, end - self.longest), end):
-            token = path[start:]
+            token = word[start:end]
             if token in ids and (self.can_follow(token, last[start]) if start else self.is_whole(token)):
                 return token
-        raise ValueError(f"the vocabulary cannot encode {path[-20:]!r}")
+        raise ValueError(f"the vocabulary cannot encode {word[:end][-20:]!r}")
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode words by a depth-first walk over their trie."""
-        trie: dict = {}
+        """Encode words by a depth-first walk over their trie.
+
+        Sorted words are a trie's leaves in depth-first order.  Each adds one edge to
+        the trie, its bytes beyond the prefix that it shares with the word before,
+        and the last tokens along that prefix stay as they are.
+        """
+        path, last = b"", [b""]
         for word in words:
-            node = trie
-            for byte in word.encode():
-                node = node.setdefault(byte, {})
-            node[None] = word
-        path, last = bytearray(), [b""]
-        todo = [(0, 0, trie)]
-        while todo:
-            depth, byte, node = todo.pop()
-            if depth:
-                del path[depth - 1 :], last[depth:]
-                path.append(byte)
-                # No token is longer than ``longest``, so older bytes do not matter.
-                recent = max(0, depth - self.longest - 1)
-                last.append(self.last_token(bytes(path[recent:]), last[recent:] if recent else last))
-            for step, child in node.items():
-                if step is None:
-                    self.words[child] = self.read_back(last)
-                else:
-                    todo.append((depth + 1, step, child))
+            before, path, depth = path, word.encode(), 0
+            shortest = min(len(before), len(path))
+            while depth < shortest and before[depth] == path[depth]:
+                depth += 1
+            del last[depth + 1 :]
+            for end in range(depth + 1, len(path) + 1):
+                last.append(self.last_token(path, end, last))
+            self.words[word] = self.read_back(last)
 
     def read_back(self, last: list[bytes]) -> bytes:
         """The ids of the word that ends the current path, as 32-bit integers."""
@@ -178,8 +170,7 @@ class Vocabulary:
         new = set(chain.from_iterable(chain.from_iterable(plan))).difference(self.pieces)
         split = {piece: [piece] if piece in self.special else self.split(piece) for piece in new}
         words = sorted(set(chain.from_iterable(split.values())).difference(self.words, self.special))
-        for start in range(0, len(words), TRIE_WORDS):
-            self.learn(words[start : start + TRIE_WORDS])
+        self.learn(words)
         for piece, own in split.items():
             special = self.special.get(piece)
             self.pieces[piece] = b"".join(map(self.words.__getitem__, own)) if special is None else struct.pack("=i", special)
