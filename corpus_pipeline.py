@@ -17,6 +17,9 @@ from quarry import workspace
 from quarry.llm import bpe, lines, mixing, near_copies, quality
 from quarry.sources.tables import read_table
 
+#: Similarity from which two documents are near copies, in hundredths.
+LEAST_COPY_PERCENT = 80
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are usual for their language and source."""
@@ -32,8 +35,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    """One document of each group that shares at least 80 % of its five-word shingles."""
+    return near_copies.drop_near_copies(docs, least_percent=LEAST_COPY_PERCENT)
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
