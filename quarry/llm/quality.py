@@ -3,9 +3,11 @@
 The rules compare ratios of a document, such as symbols per word or the share
 of upper-case letters, with what is usual for its language and source.  What is
 usual comes from quantile sketches: one per language and source, which merge
-into one per language and one for everything.  A group with few documents takes
-the thresholds of the next wider one.  A document is rejected when a ratio lies
-far outside the middle half of its group.
+into one per language.  A source with few documents takes the thresholds of its
+language, and a language with few documents has wider ones, but never those of
+other languages: words between blanks are several times longer in Chinese or Thai
+than in English.  A document is rejected when a ratio lies far outside the middle
+half of its group.
 
 All measures are column expressions over one row, so texts are never shuffled.
 The sketches hold a few thousand values each and merge before the shuffle.
@@ -24,7 +26,8 @@ from quarry.sources.tables import read_table
 
 #: Words in the windows whose repetition within a text counts.
 WINDOW = 5
-#: A group needs this many documents for thresholds of its own.
+#: A source needs this many documents for thresholds of its own, and a language
+#: for thresholds that are not widened.
 MIN_GROUP = 200
 #: Accuracy parameter of the sketches (values kept per level).
 SKETCH_K = 400
@@ -35,12 +38,17 @@ REACH = 3.0
 @dataclass(frozen=True)
 class Rule:
     """A ratio, the least distance from the quartiles that can reject a
-    document, and whether low values reject too."""
+    document, and whether low values reject too.
+
+    ``by_script`` marks a ratio whose scale depends on the script, so that its
+    least distance says little about a language with few documents.
+    """
 
     name: str
     ratio: Column | str
     slack: float
     two_sided: bool = False
+    by_script: bool = False
 
 
 def rules() -> list[Rule]:
@@ -48,7 +56,7 @@ def rules() -> list[Rule]:
     per_word = F.greatest("n_words", F.lit(1))
     per_char = F.greatest("word_chars", F.lit(1))
     return [
-        Rule("word_length", F.col("word_chars") / per_word, 5.0, two_sided=True),
+        Rule("word_length", F.col("word_chars") / per_word, 5.0, two_sided=True, by_script=True),
         Rule("symbols", F.col("n_symbols") / per_word, 0.2),
         Rule("capitals", F.col("n_capitals") / per_char, 0.25),
         Rule("repeated_lines", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.5),
@@ -133,9 +141,10 @@ def measure(docs: DataFrame) -> DataFrame:
 def group_thresholds(measured: DataFrame, tests: list[Rule]) -> DataFrame:
     """Lower and upper threshold of each rule per (lang, source).
 
-    The sketches of a language's sources merge into the language's sketch, and
-    those into one for all.  Each group uses the narrowest level that holds at
-    least ``MIN_GROUP`` documents.
+    The sketches of a language's sources merge into the language's sketch, which
+    serves the sources with fewer than ``MIN_GROUP`` documents.  Quartiles of n
+    documents are uncertain in proportion to 1 / sqrt(n), so a language with fewer
+    than ``MIN_GROUP`` has its thresholds moved outwards by that measure.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("docs"),
@@ -144,29 +153,22 @@ def group_thresholds(measured: DataFrame, tests: list[Rule]) -> DataFrame:
     sketches = workspace.materialize(sketches, "quality-sketches")
     merged = [F.kll_merge_agg_double(rule.name).alias(rule.name) for rule in tests]
     by_lang = sketches.groupBy("lang").agg(F.sum("docs").alias("docs"), *merged)
-    overall = sketches.agg(F.sum("docs").alias("docs"), *merged)
 
     def fences(level: DataFrame, name: str) -> DataFrame:
         columns = []
+        wider = F.greatest(F.lit(1.0), F.sqrt(MIN_GROUP / F.col("docs")))
         for rule in tests:
             low, high = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
-            reach = F.greatest(REACH * (high - low), F.lit(rule.slack))
+            slack = rule.slack * wider if rule.by_script else F.lit(rule.slack)
+            reach = F.greatest(REACH * (high - low) * wider, slack)
             columns += [(low - reach).alias(f"{rule.name}_low"), (high + reach).alias(f"{rule.name}_high")]
         return level.select(*[c for c in ("lang", "source") if c in level.columns], "docs", F.struct(*columns).alias(name))
 
     own = fences(sketches, "own")
-    lang = fences(by_lang, "of_lang").withColumnsRenamed({"lang": "_lang", "docs": "_docs"})
-    # One row, of two numbers per rule, joins the plan as constants.
-    every = fences(overall.where("docs > 0"), "of_all").select("of_all.*")
-    usual = every.first() or dict.fromkeys(every.columns)
-    of_all = F.struct(*[F.lit(usual[name]).cast("double").alias(name) for name in every.columns])
-    wider = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang")))
-    fence = (
-        F.when(F.col("docs") >= MIN_GROUP, F.col("own"))
-        .when(F.col("_docs") >= MIN_GROUP, F.col("of_lang"))
-        .otherwise(of_all)
-    )
-    return wider.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), fence.alias("fence"))
+    lang = fences(by_lang, "of_lang").withColumnRenamed("lang", "_lang").drop("docs")
+    both = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang")))
+    fence = F.when(F.col("docs") >= MIN_GROUP, F.col("own")).otherwise(F.col("of_lang"))
+    return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), fence.alias("fence"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -176,7 +178,8 @@ def judge(docs: DataFrame) -> DataFrame:
     n_dup_lines, n_repeat_words, base_failed and kept.  ``base_failed`` marks
     texts of fewer than ten words and texts of which more than a fifth of the
     words repeat; they take no part in the thresholds.  The others are kept
-    unless a ratio lies outside the thresholds of their language and source.
+    unless a ratio lies outside the thresholds of their language and source; those
+    of other languages never count.
     NULL and empty texts fail; NULL languages and sources are groups of their
     own; an empty table gives an empty result.
     """

@@ -91,6 +91,18 @@ def test_quality_counts(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+@pytest.mark.parametrize("n_rare", [1, 4, 30])
+def test_few_documents_are_not_judged_by_other_languages(spark, n_rare):
+    # Made-up texts: many with short words, and few with long runs between blanks.
+    rows = [(i, " ".join(f"{'abcdefgh'[: 3 + (i + j) % 5]}{j}" for j in range(30)), "en", "web") for i in range(400)]
+    rare = [" ".join("\u6587" * (14 + (i * 7 + j * 5) % 17) + chr(0x4E00 + j) for j in range(12 + i % 5)) for i in range(n_rare)]
+    rows += [(1000 + i, text, "zh", "web") for i, text in enumerate(rare)]
+    # One of several rare texts is mostly symbols, which no language has as a rule.
+    rows += [(2000, " ".join(f"{text} ###" for text in rare[0].split()), "zh", "web")] if n_rare > 4 else []
+    found = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [i for i, row in found.items() if not row["kept"]] == ([2000] if n_rare > 4 else [])
+
+
 def test_shared_lines_stay_in_the_last_document(docs):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     keys = [[line.strip(BLANKS).translate(lower) for line in (text or "").split("\n")] for text in TEXTS]
