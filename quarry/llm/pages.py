@@ -2,7 +2,8 @@
 
 A page is a sequence of text blocks.  Each block gets a cost for calling it
 content and a cost for calling it boilerplate, from the elements around it, their
-class names, its length and its share of link text.  Neighbours on the page and
+class names, its length and its share of link text.  A form or a named element
+that frames the page's own text says nothing about it.  Neighbours on the page and
 in the element tree should have the same label, so an edge between them costs
 something where labels differ.  The labelling with the least total cost is a
 minimum cut: content blocks stay connected to the source, boilerplate to the sink.
@@ -13,7 +14,7 @@ Every page is a small graph of its own, solved in the task that reads the page.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -36,8 +37,9 @@ HIDDEN_TAGS = frozenset(
     "head script style template noscript iframe object svg math canvas audio video select textarea button".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and roles that hold boilerplate whatever stands inside them.
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+#: Elements and roles that hold boilerplate whatever stands inside them.  Forms
+#: and elements with reader names do so too, unless they frame the page's own text.
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 #: Parts of class names and ids that tell of boilerplate or of content.
 BOILERPLATE_NAMES = frozenset(
@@ -59,21 +61,49 @@ NEXT_BLOCK, SAME_PARENT = 0.2, 0.3
 
 @dataclass
 class Element:
-    """An open element: its score for content and whether it settles the label."""
+    """An element: its score for content and whether it settles the label.
+
+    ``frame`` says that the page's own text stands inside.
+    """
 
     tag: str
     number: int
+    above: Element | None = None
+    role: str = ""
+    names: frozenset[str] = frozenset()
     score: float = 0.0
     sticky: bool = False
     hidden: bool = False
     link: bool = False
+    frame: bool = False
+
+    def upwards(self) -> Iterator[Element]:
+        """The element and all around it, from the inside out."""
+        one: Element | None = self
+        while one:
+            yield one
+            one = one.above
+
+    @property
+    def fixed(self) -> bool:
+        """Whether this is boilerplate by its tag or role."""
+        return self.tag in BOILERPLATE_TAGS or self.role in BOILERPLATE_ROLES
+
+    @property
+    def wrapper(self) -> bool:
+        """Whether this is boilerplate unless it frames the page's own text."""
+        return self.tag == "form" or not self.names.isdisjoint(READER_NAMES)
+
+    @property
+    def article(self) -> bool:
+        return self.tag in ("article", "main") or self.role in ("article", "main")
 
 
 @dataclass
 class Block:
     """A run of text without a block boundary inside."""
 
-    score: float
+    inside: Element
     parent: int
     text: list[str] = field(default_factory=list)
     link_chars: int = 0
@@ -87,7 +117,7 @@ class PageBlocks(HTMLParser):
         self.open: list[Element] = [Element("", 0)]
         self.blocks: list[Block] = []
         self.current: Block | None = None
-        self.elements = 0
+        self.elements: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and self.current:
@@ -100,25 +130,66 @@ class PageBlocks(HTMLParser):
         if tag in VOID_TAGS:
             return
         above, values = self.open[-1], {name: value or "" for name, value in attrs}
-        self.elements += 1
-        one = Element(tag, self.elements, above.score, above.sticky, above.hidden, above.link or tag == "a")
-        one.hidden |= tag in HIDDEN_TAGS or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
-        if not one.sticky and tag not in ("html", "body"):
-            self.rate(one, values)
+        named = f"{values.get('class', '')} {values.get('id', '')}"
+        names = frozenset(n.lower() for n in _NAME.findall(named)) if named != " " else frozenset()
+        one = Element(tag, len(self.elements) + 1, above, values.get("role", ""), names)
+        one.hidden = above.hidden or tag in HIDDEN_TAGS or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+        one.link = above.link or tag == "a"
+        self.elements.append(one)
         self.open.append(one)
 
-    def rate(self, one: Element, values: dict[str, str]) -> None:
+    def rate_all(self) -> None:
+        """Set the scores of all elements, once the whole page is known."""
+        if any(one.wrapper for one in self.elements):
+            self.find_frames()
+        for one in self.elements:
+            one.score, one.sticky = one.above.score, one.above.sticky
+            if not one.sticky and one.tag not in ("html", "body"):
+                self.rate(one)
+
+    def find_frames(self) -> None:
+        """Mark the forms and named elements that frame the page's own text.
+
+        These are the elements around a main element, a form with more text than
+        the rest of the page, and the elements around the longest article if it
+        outweighs the text that stands in no form, named element or boilerplate.
+        The last rule tells a page's article from one that is a reader's comment.
+        """
+        for one in self.elements:
+            around = list(one.upwards())
+            if "main" in (one.tag, one.role) and not one.hidden and not any(e.fixed for e in around):
+                for outer in around:
+                    outer.frame = True
+        texts = [(len(" ".join("".join(block.text).split())), list(block.inside.upwards())) for block in self.blocks]
+        in_form = Counter()
+        for length, around in texts:
+            in_form.update({e.number: length for e in around if e.tag == "form"})
+        for one in self.elements:
+            one.frame |= 2 * in_form[one.number] > sum(length for length, _ in texts)
+        free, in_article = 0, Counter()
+        for length, around in texts:
+            if any(e.fixed or e.tag == "header" for e in around):
+                continue
+            if not any(e.wrapper and not e.frame for e in around):
+                free += length
+            for outermost in [e for e in around if e.article][-1:]:
+                in_article[outermost.number] += length
+        for number, length in in_article.most_common(1):
+            if length > free:
+                for outer in self.elements[number - 1].upwards():
+                    outer.frame = True
+
+    def rate(self, one: Element) -> None:
         """Set an element's score from its tag, role, class and id."""
-        names = {n.lower() for n in _NAME.findall(f"{values.get('class', '')} {values.get('id', '')}")}
-        if one.tag in BOILERPLATE_TAGS or values.get("role", "") in BOILERPLATE_ROLES or names & READER_NAMES:
+        if one.fixed or (one.wrapper and not one.frame):
             one.score, one.sticky = IN_BOILERPLATE, True
         elif one.tag == "header":
             one.score, one.sticky = (one.score, False) if one.score >= IN_ARTICLE else (IN_BOILERPLATE, True)
-        elif names & BOILERPLATE_NAMES:
+        elif one.names & BOILERPLATE_NAMES and not one.wrapper:
             one.score = NAMED_BOILERPLATE
-        elif one.tag in ("article", "main") or values.get("role") in ("article", "main"):
+        elif one.article:
             one.score = IN_ARTICLE
-        elif names & CONTENT_NAMES:
+        elif one.names & CONTENT_NAMES:
             one.score = max(one.score, NAMED_CONTENT)
 
     def close_open(self, tag: str, barrier: frozenset[str] = frozenset()) -> None:
@@ -145,7 +216,7 @@ class PageBlocks(HTMLParser):
             at = len(self.open) - 1
             while at and self.open[at].tag not in BLOCK_TAGS:
                 at -= 1
-            self.current = Block(inside.score, self.open[max(0, at - 1)].number)
+            self.current = Block(inside, self.open[max(0, at - 1)].number)
             self.blocks.append(self.current)
         self.current.text.append(data)
         if inside.link:
@@ -156,7 +227,7 @@ def content_score(block: Block, text: str) -> float:
     """Log-odds that a block is content."""
     words = min(MOST_WORDS, text.count(" ") + 1)
     sentence = SENTENCE if text[-1] in ".!?…。" else 0.0
-    return block.score + BASE + PER_WORD * words + sentence + LINK_TEXT * min(1.0, block.link_chars / len(text))
+    return block.inside.score + BASE + PER_WORD * words + sentence + LINK_TEXT * min(1.0, block.link_chars / len(text))
 
 
 def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -215,6 +286,7 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html or "")
     page.close()
+    page.rate_all()
     blocks = [(block, text) for block in page.blocks if (text := " ".join("".join(block.text).split()))]
     edges: dict[tuple[int, int], float] = {}
     last_child: dict[int, int] = {}

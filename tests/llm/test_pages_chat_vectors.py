@@ -1,6 +1,7 @@
 """Pages, conversations and vectors on small inputs made up for the tests."""
 
 import numpy as np
+import pytest
 
 from quarry.llm import chat, pages, vectors
 
@@ -21,6 +22,31 @@ def test_main_text(spark):
     assert texts[2] == texts[3] == texts[4] == ""
 
 
+STORY = (
+    "<h1>A title</h1><p>A first paragraph of the story that goes on for a while, as paragraphs of stories do, with enough words to count.</p>"
+    "<p>And a second one that is just as long as the first and tells what happened in the end, which ends it.</p>"
+)
+COMMENTS = "<section class='comments'><article><p>I love this article, thanks a lot for it.</p></article></section>"
+NAV, FOOTER = "<nav><a href='/'>Home</a> and some more words about the site.</nav>", "<footer>All rights are reserved here.</footer>"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<form id='aspnetForm'>{NAV}<div>{STORY}</div>{COMMENTS}{FOOTER}</form>",
+        f"<form id='aspnetForm'>{NAV}<main>{STORY}</main>{FOOTER}</form>",
+        f"{NAV}<form><article>{STORY}</article></form>{COMMENTS}{FOOTER}",
+        f"{NAV}<div class='has-comments'><article>{STORY}</article>{COMMENTS * 5}</div>{FOOTER}",
+        f"{NAV}<article class='post has-comments'>{STORY}{COMMENTS}</article>{FOOTER}",
+        f"{NAV}<div>{STORY}</div>{COMMENTS * 5}<form><p>Tell us what you think about this story, please.</p></form>{FOOTER}",
+    ],
+)
+def test_a_frame_around_the_page_keeps_its_text(body):
+    found = pages.main_text(f"<html><body>{body}</body></html>")
+    lines = found.removeprefix("A title\n").split("\n")
+    assert [line.split()[:3] for line in lines] == [["A", "first", "paragraph"], ["And", "a", "second"]]
+
+
 def test_minimum_cut_is_cheapest():
     rng = np.random.default_rng(3)
     for _ in range(60):
