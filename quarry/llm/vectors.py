@@ -8,8 +8,8 @@ distances from a table of query-to-codeword distances.  Each code's own error is
 known, so a vector is only passed over when it cannot be close enough; the
 rest are compared exactly, in double precision.
 
-Centroids and codewords are fitted on a bounded sample; all vectors are indexed
-and searched.  Equal vectors are searched once.  Long lists are dealt into pieces,
+Vectors of each length have an index and lists of their own.  Centroids and
+codewords are fitted on a bounded sample; all vectors are indexed and searched.  Equal vectors are searched once.  Long lists are dealt into pieces,
 and a task returns counts and joined groups, never pairs.
 """
 
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ from quarry.sources.tables import read_table
 
 #: Least cosine of a link.
 LEAST_COSINE = 0.95
-#: Vectors that the centroids and codewords are fitted on, at most about.
+#: Vectors that the centroids and codewords are fitted on, about; at most twice
+#: as many where lengths differ.
 SAMPLE = 50_000
 #: Vectors per inverted list, and the largest number of lists.
 LIST_SIZE, MOST_LISTS = 500, 4096
@@ -102,6 +104,36 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def by_length(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length in a list column with the rows that have it."""
+    lengths = np.asarray(pc.list_value_length(column))
+    for length in np.unique(lengths):
+        yield int(length), np.flatnonzero(lengths == length)
+
+
+def fit_indexes(classes: DataFrame) -> dict[int, tuple[int, Index]]:
+    """For each vector length, the number of its first list and its index.
+
+    Every length gives its share of the sample by rows or an equal share,
+    whichever is larger, and one vector at least.
+    """
+    length = F.size("embedding")
+    sizes = classes.groupBy(length.alias("length")).agg(F.count("*").alias("n"), F.min("vec_id").alias("one"))
+    sizes = workspace.materialize(sizes, "vector-lengths")
+    found = {row["length"]: row["n"] for row in sizes.collect()}
+    if not found:
+        return {}
+    share = SAMPLE * F.greatest(F.lit(1 / sum(found.values())), 1 / (len(found) * F.col("n")))
+    drawn = (F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * share) | (F.col("vec_id") == F.col("one"))
+    sample = classes.join(F.broadcast(sizes), length == F.col("length")).where(drawn).select("embedding").toArrow().column(0)
+    indexes, first = {}, 0
+    for size, rows in by_length(sample):
+        index = Index.fit(matrix(sample.take(pa.array(rows))), min(MOST_LISTS, found[size] // LIST_SIZE + 1))
+        indexes[size] = first, index
+        first += len(index.lists)
+    return indexes
+
+
 def _usable(column: str = "embedding") -> Column:
     """Whether a vector has a direction: no NULL or non-finite component, not all zero."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -109,43 +141,39 @@ def _usable(column: str = "embedding") -> Column:
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
-    """Link vectors whose cosine is at least 0.95.
+    """Link vectors of one length whose cosine is at least 0.95.
 
     ``vectors`` has vec_id and embedding; other columns are ignored.  Returns one
     row per input row: vec_id, n_links (other vectors linked directly),
     component_id (the smallest vec_id that links can reach) and kept (whether
     it is that one).  NULL, empty and zero vectors and those with NULL or
-    non-finite components link with nothing; nor do vectors whose length is not
-    the commonest.  Equal vectors are linked with each other.
+    non-finite components link with nothing.  Vectors of different lengths have no
+    cosine and are not linked.  Equal vectors are linked with each other.
     """
     spark = vectors.sparkSession
     usable = vectors.select("vec_id", "embedding").where(_usable())
-    lengths = usable.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows"))
-    commonest = lengths.orderBy(F.desc("rows"), "n").first()
-    alone = vectors.select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-    )
-    if commonest is None:
-        return alone
-    usable = usable.where(F.size("embedding") == commonest["n"])
     classes = workspace.materialize(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vector-classes"
     )
-    n = classes.count()
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / n
-    sample = matrix(classes.where(share).select("embedding").toArrow().column(0)) if n > 1 else np.zeros((0, 1))
-    if not len(sample):
-        sample = matrix(classes.limit(SAMPLE).select("embedding").toArrow().column(0))
-    index = spark.sparkContext.broadcast(Index.fit(sample, min(MOST_LISTS, n // LIST_SIZE + 1)))
+    fitted = fit_indexes(classes)
+    if not fitted:
+        return vectors.select(
+            "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
+        )
+    indexes = spark.sparkContext.broadcast(fitted)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                distance = nearest(matrix(batch.column("embedding")), index.value.lists)
+            for length, rows in by_length(batch.column("embedding")):
+                first, index = indexes.value[length]
+                alike = batch.take(pa.array(rows))
+                distance = nearest(matrix(alike.column("embedding")), index.lists)
                 row, near = np.nonzero(distance <= distance.min(1, keepdims=True) + PROBE_SLACK)
-                found = batch.take(pa.array(row))
+                found = alike.take(pa.array(row))
                 stored = pa.array(distance.argmin(1)[row] == near)
-                yield pa.RecordBatch.from_arrays([*found.columns, pa.array(near), stored], [*found.schema.names, "list", "stored"])
+                yield pa.RecordBatch.from_arrays(
+                    [*found.columns, pa.array(first + near), stored], [*found.schema.names, "list", "stored"]
+                )
 
     probes = classes.mapInArrow(probe, "embedding array<float>, vec_id long, copies long, list long, stored boolean")
     probes = workspace.materialize(probes, "vector-probes")
@@ -155,11 +183,13 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         if not stored.any() or stored.all():
             return None
         ids, copies = piece.column("vec_id").to_numpy(), piece.column("copies").to_numpy()
-        unit, own = matrix(piece.column("embedding")), int(piece.column("list")[0].as_py())
+        unit = matrix(piece.column("embedding"))
+        first, index = indexes.value[unit.shape[1]]
+        own = int(piece.column("list")[0].as_py()) - first
         held, asking = np.flatnonzero(stored), np.flatnonzero(~stored)
-        codes, error = index.value.encode(unit[held], np.full(len(held), own))
+        codes, error = index.encode(unit[held], np.full(len(held), own))
         reach = np.sqrt(2 - 2 * LEAST_COSINE) + error + 1e-3
-        query, found = np.nonzero(index.value.lookup(unit[asking], own, codes) <= reach[None, :])
+        query, found = np.nonzero(index.lookup(unit[asking], own, codes) <= reach[None, :])
         query, found = asking[query], held[found]
         cosine = [(unit[query[i : i + PAIRS]] * unit[found[i : i + PAIRS]]).sum(1) for i in range(0, len(query), PAIRS)]
         linked = (np.concatenate([np.empty(0), *cosine]) >= LEAST_COSINE) & (ids[query] != ids[found])

@@ -1,5 +1,7 @@
 """Pages, conversations and vectors on small inputs made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -93,3 +95,21 @@ def test_vector_links(spark):
     assert np.mean([rows_found[i]["component_id"] == roots[i] for i in range(600)]) > 0.98
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.link_vectors(empty).collect() == []
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for length, n in ((16, 300), (8, 200), (3, 1)):
+        for _ in range(n):
+            point = rng.normal(size=length)
+            rows += [(len(rows), point.tolist()), (len(rows) + 1, (point * 2).tolist())]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    points = {i: np.array(v, np.float32).astype(float) for i, v in rows}
+    links = Counter()
+    for length in (16, 8, 3):
+        ids = np.array([i for i, p in points.items() if len(p) == length])
+        unit = np.stack([points[i] / np.linalg.norm(points[i]) for i in ids])
+        links.update(dict(zip(ids.tolist(), ((unit @ unit.T) >= vectors.LEAST_COSINE).sum(1) - 1, strict=True)))
+    assert {row["vec_id"]: row["n_links"] for row in found} == links
+    assert all(row["component_id"] <= row["vec_id"] - row["vec_id"] % 2 for row in found)
