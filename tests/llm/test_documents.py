@@ -139,6 +139,14 @@ def test_near_copies(docs):
     assert [found[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_one_of_several_equal_rows_stays(docs):
+    loaded_twice = docs.union(docs.where("doc_id in (0, 3, 6, 8)"))
+    once = near_copies.drop_near_copies(docs)
+    kept = near_copies.drop_near_copies(loaded_twice)
+    assert kept.columns == once.columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == sorted(row["doc_id"] for row in once.collect())
+
+
 def test_repeated_passages(docs):
     words = [split(text) for text in TEXTS]
     places = Counter(tuple(w[j : j + 35]) for w in words for j in range(len(w) - 34))
