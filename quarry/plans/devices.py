@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import workspace
 from quarry.operators import bloom
 from quarry.operators import relational as rel
-from quarry.sources import tsv
+from quarry.sources import text, tsv
 from quarry.sources.tables import read_table
 
 #: Target false-positive rate of the watchlist and employee-id filters.
@@ -103,22 +103,43 @@ def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ingest_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write pairs and quarantined lines in one pass, then count from the written tables.
+    """Write the pair table and the quarantine, then count from the written tables.
 
-    Returns one row: lines, pairs, rejected, distinct_features.
+    They lie in ``pairs`` and ``quarantine`` under the output folder, which is the same
+    in every run.  Returns one row: lines, pairs, rejected, distinct_features.
     """
-    folder = workspace.output_dir(spark, "feature_ingest", out_dir)
-    tsv.ingest(_lines(spark, data_dir), folder)
-    written = spark.read.parquet(folder)
-    is_pair = F.col("status") == tsv.PAIR
-    return written.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_pair).alias("pairs"),
-        F.count_if(~is_pair).alias("rejected"),
-        F.count_distinct(F.when(is_pair, F.col("feature"))).alias("distinct_features"),
+    folder = workspace.kept_dir(spark, "feature_ingest", out_dir)
+    tsv.ingest(_lines(spark, data_dir), f"{folder}/pairs", f"{folder}/quarantine")
+    rejected = F.lit(spark.read.parquet(f"{folder}/quarantine").count())
+    written = spark.read.parquet(f"{folder}/pairs")
+    return written.agg(F.count("*").alias("pairs"), F.count_distinct("feature").alias("distinct_features")).select(
+        (F.col("pairs") + rejected).alias("lines"), "pairs", rejected.alias("rejected"), "distinct_features"
     )
 
 
+def device_profiles(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """One row per device of a tab-separated feature file: ``imei`` and its ``features``.
+
+    ``path`` names one file of any size, which many tasks read in parts, or several.  A
+    line ends at LF, CRLF or a lone CR.  A device's features are distinct and in
+    ascending order.  Profiles and rejected lines (``path, line``) are written to
+    ``profiles`` and ``quarantine`` under the output folder, replacing earlier ones.
+
+    Equal pairs are merged before a device's features are gathered, so a device on
+    very many lines is spread over all tasks until only its profile is left.
+    """
+    folder = workspace.kept_dir(spark, "device_profiles", out_dir)
+    found = text.scan_lines(spark, path).select(
+        F.col("path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
+    pairs = tsv.valid_pairs(found).select("imei", "feature").distinct()
+    profiles = pairs.groupBy("imei").agg(F.array_sort(F.collect_list("feature")).alias("features"))
+    profiles.write.mode("overwrite").parquet(f"{folder}/profiles")
+    rejected = tsv.rejected_lines(found).select(F.col("file_name").alias("path"), "line")
+    rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/profiles")
+
+
 def feature_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are not an imei and a feature, with their field count."""
     return tsv.rejected_lines(_lines(spark, data_dir))
@@ -178,11 +199,12 @@ def watchlist_exact_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Screening:
-    """Result of a Bloom-prefiltered screen: hits plus the filter's pass count."""
+    """Result of a Bloom-prefiltered screen: the hits, how many pairs passed the
+    filter, and these pairs."""
 
     hits: DataFrame
     passed: int
-    candidates: int
+    candidates: DataFrame
     filter: bloom.BloomFilter
 
 
@@ -190,21 +212,16 @@ def screen(pairs: DataFrame, keys: DataFrame, fpp: float = WATCHLIST_FPP) -> Scr
     """Keep the pairs whose imei is a key: discard what a Bloom filter rules
     out, then confirm the survivors exactly.
 
-    The pairs are counted per imei first (a hot device collapses map-side), so
-    the filter is probed once per distinct imei rather than once per pair.
-    The candidates (hits and false positives, with their pair counts) are
-    written once to the work folder; the pass counts and the exact
-    confirmation use that small table, and only the final semi-join reads the
-    pairs again, with the confirmed imeis broadcast.
+    The pairs are read once: those that pass the filter are counted in passing and
+    written to the work folder, where the exact check reads them.
     """
     bf = bloom.build(keys, "imei", "string", fpp)
-    per_imei = pairs.groupBy("imei").agg(F.count(F.lit(1)).alias("n"))
-    probed = bloom.might_contain(bf, per_imei, "imei", row_wise=False).where("might_contain").select("imei", "n")
-    candidates = workspace.materialize(probed, "watchlist-candidates")
-    totals = candidates.agg(F.count(F.lit(1)).alias("c"), F.sum("n").alias("p")).first()
-    confirmed = candidates.join(keys.select("imei").distinct(), "imei", "left_semi").select("imei")
-    hits = pairs.join(confirmed, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
-    return Screening(hits, int(totals["p"] or 0), int(totals["c"] or 0), bf)
+    passing = bloom.might_contain(bf, pairs, "imei").where("might_contain").drop("might_contain")
+    seen = Observation("watchlist screen")
+    candidates = workspace.materialize(passing.observe(seen, F.count(F.lit(1)).alias("passed")), "watchlist-candidates")
+    known, _ = rel.broadcast_if_small(keys.select("imei").distinct())
+    hits = candidates.join(known, "imei", "left_semi").select("file_name", "line_no", "imei", "feature")
+    return Screening(hits, int(seen.get["passed"]), candidates, bf)
 
 
 def watchlist_screen_report(spark: SparkSession, data_dir: str, fpp: float = WATCHLIST_FPP) -> DataFrame:
@@ -215,20 +232,28 @@ def watchlist_screen_report(spark: SparkSession, data_dir: str, fpp: float = WAT
     """
     s = screen(_pairs(spark, data_dir), _keys(spark, data_dir), fpp)
     hits = s.hits.agg(F.count(F.lit(1)).alias("hit_pairs"), F.count_distinct("imei").alias("hit_imeis"))
+    passed_imeis = s.candidates.agg(F.count_distinct("imei").alias("n")).first()["n"]
     return hits.select(
         F.lit(s.filter.num_bits).cast("long").alias("num_bits"),
         F.lit(s.filter.num_hashes).cast("int").alias("num_hashes"),
         F.lit(s.filter.items).cast("long").alias("keys"),
         F.lit(s.passed).cast("long").alias("passed_pairs"),
-        F.lit(s.candidates).cast("long").alias("passed_imeis"),
+        F.lit(passed_imeis).cast("long").alias("passed_imeis"),
         "hit_pairs",
         "hit_imeis",
     )
 
 
-def watchlist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs whose device is on the watchlist, found through a Bloom prefilter."""
-    return screen(_pairs(spark, data_dir), _keys(spark, data_dir)).hits
+def watchlist_prefilter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs whose device is on the watchlist, found through a Bloom prefilter.
+
+    How many pairs passed the filter before the exact check is written to
+    ``passed`` under the output folder, as one row with ``passed_pairs``.
+    """
+    found = screen(_pairs(spark, data_dir), _keys(spark, data_dir))
+    report = spark.range(1).select(F.lit(found.passed).cast("long").alias("passed_pairs"))
+    report.write.mode("overwrite").parquet(f"{workspace.kept_dir(spark, 'watchlist_prefilter', out_dir)}/passed")
+    return found.hits
 
 
 # --------------------------------------------------------------------------- Bloom filters
@@ -241,7 +266,7 @@ def _employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def bloom_build_ids(spark: SparkSession, data_dir: str, fpp: float = WATCHLIST_FPP, out_dir: str | None = None) -> DataFrame:
     """Bloom filter over the distinct employee ids, saved and returned as words."""
     bf = bloom.build(_employee_ids(spark, data_dir), "id", "long", fpp)
-    folder = workspace.output_dir(spark, "bloom_ids", out_dir)
+    folder = workspace.kept_dir(spark, "bloom_ids", out_dir)
     bloom.save(bf, folder)
     return bloom.load(spark, folder).table()
 
@@ -249,7 +274,7 @@ def bloom_build_ids(spark: SparkSession, data_dir: str, fpp: float = WATCHLIST_F
 def bloom_build_imei(spark: SparkSession, data_dir: str, fpp: float = WATCHLIST_FPP, out_dir: str | None = None) -> DataFrame:
     """Bloom filter over the trimmed watchlist imei texts, saved and returned as words."""
     bf = bloom.build(_keys(spark, data_dir), "imei", "string", fpp)
-    folder = workspace.output_dir(spark, "bloom_imei", out_dir)
+    folder = workspace.kept_dir(spark, "bloom_imei", out_dir)
     bloom.save(bf, folder)
     return bloom.load(spark, folder).table()
 

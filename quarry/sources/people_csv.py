@@ -88,9 +88,8 @@ def rejects(lines: DataFrame) -> DataFrame:
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files under ``folder`` as ``(file_name, line_no, line)`` rows.
 
-    Each file is read whole and split into numbered lines (LF, CRLF or CR),
-    so line 1 of every file - its header - is known without relying on read
-    order.
+    Large files are read in parts.  Lines end at LF, CRLF or CR and are numbered in
+    each file, so line 1 of every file - its header - is known.
     """
-    lines = text.lines(text.read_whole_text_files(spark, folder, include_empty=False))
+    lines = text.read_lines(spark, folder)
     return lines.select(F.col("path").alias("file_name"), "line_no", F.col("value").alias("line"))

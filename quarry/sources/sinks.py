@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: CSV options that keep values as stored: spaces stay, quotes are doubled, text
-#: may hold line breaks, empty text is written as "" and NULL as \\N.
+#: may hold line breaks, empty text is written as "" and NULL as \\N.  A text that
+#: looks like this marker gets one more backslash.
 CSV_VERBATIM = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -16,6 +19,19 @@ CSV_VERBATIM = {
 }
 
 
+def _escaped(df: DataFrame) -> DataFrame:
+    """``df`` with a backslash more in texts that would be read back as NULL."""
+    texts = [field.name for field in df.schema if field.dataType == T.StringType()]
+    marked = {name: F.when(F.col(f"`{name}`").rlike(r"^\\+N$"), F.concat(F.lit("\\"), f"`{name}`")).otherwise(F.col(f"`{name}`")) for name in texts}
+    return df.withColumns(marked) if marked else df
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    texts = [field.name for field in df.schema if field.dataType == T.StringType()]
+    plain = {name: F.when(F.col(f"`{name}`").rlike(r"^\\{2,}N$"), F.substring(f"`{name}`", 2, 2**31 - 1)).otherwise(F.col(f"`{name}`")) for name in texts}
+    return df.withColumns(plain) if plain else df
+
+
 def _spread(df: DataFrame, files: int | None) -> DataFrame:
     """Shape ``df`` into exactly ``files`` write tasks.
 
@@ -36,15 +52,19 @@ def overwrite_parquet(df: DataFrame, folder: str, files: int | None = None) -> N
 
 def append_csv(df: DataFrame, folder: str, files: int | None = None) -> None:
     """Append ``df`` to ``folder`` as headerless CSV, values written verbatim."""
-    _spread(df, files).write.mode("append").options(**CSV_VERBATIM).csv(folder)
+    _spread(_escaped(df), files).write.mode("append").options(**CSV_VERBATIM).csv(folder)
 
 
-def write_csv(df: DataFrame, folder: str, header: bool = True, files: int | None = None) -> None:
-    """Replace ``folder`` with ``df`` as CSV (with a header line per file)."""
+def write_csv(df: DataFrame, folder: str, header: bool = True, files: int | None = None, null: str | None = None) -> None:
+    """Replace ``folder`` with ``df`` as CSV (with a header line per file).
+
+    With ``null``, NULLs are written as that text and other texts stay as they are,
+    for readers that know no marker for them.
+    """
     (
-        _spread(df, files)
+        _spread(_escaped(df) if null is None else df, files)
         .write.mode("overwrite")
-        .options(**CSV_VERBATIM)
+        .options(**CSV_VERBATIM | ({} if null is None else {"nullValue": null}))
         .option("header", "true" if header else "false")
         .csv(folder)
     )
@@ -52,7 +72,7 @@ def write_csv(df: DataFrame, folder: str, header: bool = True, files: int | None
 
 def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = False) -> DataFrame:
     """Read CSV files written by this module back under a declared schema."""
-    return (
+    return _unescaped(
         spark.read.schema(schema)
         .options(**CSV_VERBATIM)
         .option("header", "true" if header else "false")

@@ -8,7 +8,6 @@ file arriving whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import bloom
@@ -17,31 +16,19 @@ from quarry.sources import tsv
 from quarry.streaming import runner
 
 
-def feature_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append valid pairs and rejected lines of arriving files, exactly once.
+def feature_ingest(
+    lines: DataFrame, pairs_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append valid pairs and rejected lines of arriving files to tables of their own.
 
-    One file sink partitioned by ``status`` holds both: ``status=pair`` is the
-    pair table and ``status=reject`` the quarantine.  The sink's commit log and
-    the source's file log make restarts neither lose nor repeat a file.
+    Each micro-batch has a folder in both tables.  A batch that is replayed after a stop
+    overwrites its folders, so no line is lost or written twice.
     """
-    writer = (
-        tsv.split_for_ingest(lines)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .partitionBy("status")
-        .outputMode("append")
-    )
-    return runner.run(writer, checkpoint_dir, trigger)
-
-
-def ingested_pairs(table: DataFrame) -> DataFrame:
-    """The pair rows of an ingest table: ``file_name, line_no, imei, feature``."""
-    return table.where(F.col("status") == tsv.PAIR).select("file_name", "line_no", "imei", "feature")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tsv.ingest(batch, runner.batch_path(pairs_dir, batch_id), runner.batch_path(quarantine_dir, batch_id))
 
-def ingested_rejects(table: DataFrame) -> DataFrame:
-    """The quarantined lines of an ingest table."""
-    return table.where(F.col("status") == tsv.REJECT).select("file_name", "line_no", "line", "fields")
+    return runner.run(lines.writeStream.foreachBatch(write_batch), checkpoint_dir, trigger)
 
 
 def watchlist_alerts(

@@ -35,9 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _unused_dir(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job`` under the checkpoint root."""
-    folder = f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+    """A new, unused folder for intermediate tables of one run of ``job``."""
+    folder = _unused_dir(spark, job)
     _MADE.append(folder)
     return folder
 
@@ -73,8 +77,11 @@ def kept_dir(spark: SparkSession, job: str, given: str | None) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
-    """``given`` when the caller named a folder, else a fresh one for ``job``."""
-    return given.rstrip("/") if given else fresh_dir(spark, job)
+    """Where one run of ``job`` leaves its results: ``given``, else an unused folder.
+
+    Results stay until somebody deletes them; :func:`remove_intermediate` does not.
+    """
+    return given.rstrip("/") if given else _unused_dir(spark, job)
 
 
 def materialize(df, job: str):

@@ -25,8 +25,9 @@ def test_device_jobs_match_sql(spark, odd, job, sql):
 def test_ingest_profile(spark, odd, scratch):
     got = dev.feature_ingest_profile(spark, odd, f"{scratch}/ingest")
     assert_same_rows(got, duck(odd, dev.FEATURE_INGEST_PROFILE_DUCKDB))
-    pairs = spark.read.parquet(f"{scratch}/ingest/status=pair")
-    assert pairs.count() == got.first()["pairs"]
+    pairs, rejected = (spark.read.parquet(f"{scratch}/ingest/{name}") for name in ("pairs", "quarantine"))
+    assert pairs.columns == ["file_name", "line_no", "imei", "feature"] and pairs.count() == got.first()["pairs"]
+    assert rejected.columns == ["file_name", "line_no", "line"] and rejected.count() == got.first()["rejected"]
 
 
 def test_field_rule_cases(spark):
@@ -85,4 +86,4 @@ def test_screen_paths_agree(spark, odd, monkeypatch):
     monkeypatch.setattr(bloom, "INLINE_LIMIT_BITS", 0)
     joined = dev.screen(pairs, keys)
     assert_same_rows(joined.hits, expected)
-    assert (inline.passed, inline.candidates) == (joined.passed, joined.candidates)
+    assert (inline.passed, inline.candidates.count()) == (joined.passed, joined.candidates.count())
