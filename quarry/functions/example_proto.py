@@ -7,12 +7,21 @@ or not.  Unknown fields are skipped, as protobuf parsers do; map entries with a
 repeated name keep the last one; a Feature that names two list kinds keeps the
 last kind, and repeats of one kind are merged.  Anything that cannot be parsed
 raises :class:`DecodeError`.
+
+Where the protobuf package is installed, its compiled parser does the decoding; the
+plain Python decoder below gives the same answers for valid Examples, only slower.
 """
 
 from __future__ import annotations
 
 import struct
 
+try:
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    from google.protobuf.message import DecodeError as MessageError
+except ImportError:
+    descriptor_pb2 = None
+
 BYTES_LIST = "bytes_list"
 FLOAT_LIST = "float_list"
 INT64_LIST = "int64_list"
@@ -111,8 +120,55 @@ def _feature(buf: bytes, start: int, stop: int) -> tuple[str | None, list]:
     return kind, values
 
 
+def _message_class():
+    """The Example message, described field by field; None without the protobuf package."""
+    if descriptor_pb2 is None:
+        return None
+    field = descriptor_pb2.FieldDescriptorProto
+    file = descriptor_pb2.FileDescriptorProto(name="records/example.proto", package="records", syntax="proto3")
+
+    def add(parent, name: str, *fields: tuple):
+        message = parent.add(name=name)
+        for number, (label, kind, title) in enumerate(fields, 1):
+            own = message.field.add(name=title, number=number, label=label, type=field.TYPE_MESSAGE if isinstance(kind, str) else kind)
+            if isinstance(kind, str):
+                own.type_name = f".records.{kind}"
+        return message
+
+    one, many = field.LABEL_OPTIONAL, field.LABEL_REPEATED
+    top = file.message_type
+    add(top, "Bytes", (many, field.TYPE_BYTES, "value"))
+    add(top, "Floats", (many, field.TYPE_FLOAT, "value"))
+    add(top, "Integers", (many, field.TYPE_INT64, "value"))
+    feature = add(top, "Feature", (one, "Bytes", BYTES_LIST), (one, "Floats", FLOAT_LIST), (one, "Integers", INT64_LIST))
+    feature.oneof_decl.add(name="kind")
+    for own in feature.field:
+        own.oneof_index = 0
+    features = add(top, "Features", (many, "Features.FeatureEntry", "feature"))
+    add(features.nested_type, "FeatureEntry", (one, field.TYPE_STRING, "key"), (one, "Feature", "value")).options.map_entry = True
+    add(top, "Example", (one, "Features", "features"))
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(file)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("records.Example"))
+
+
+_EXAMPLE = _message_class()
+
+
 def decode_example(payload: bytes) -> dict[str, tuple[str | None, list]]:
     """Map feature name -> ``(kind, values)``; ``kind`` is None for an empty Feature."""
+    if _EXAMPLE is None:
+        return decode_plain(payload)
+    try:
+        found = _EXAMPLE.FromString(payload).features.feature
+    except MessageError as err:
+        raise DecodeError(str(err) or "not an Example") from err
+    kinds = ((name, feature, feature.WhichOneof("kind")) for name, feature in found.items())
+    return {name: (kind, list(getattr(feature, kind).value) if kind else []) for name, feature, kind in kinds}
+
+
+def decode_plain(payload: bytes) -> dict[str, tuple[str | None, list]]:
+    """:func:`decode_example` in plain Python."""
     buf = memoryview(payload).tobytes() if not isinstance(payload, bytes) else payload
     features: dict[str, tuple[str | None, list]] = {}
     for field, wire, value in _fields(buf, 0, len(buf)):

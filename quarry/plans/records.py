@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import workspace
+from quarry.functions.checks import fail_where
+from quarry.sources import record_source
 from quarry.sources import tfrecord as tfr
 from quarry.sources.tables import read_table
 
+#: The features of the record files, as typed columns.
+EXAMPLE_COLUMNS = (
+    "device_id string, label bigint, score float, embedding array<float>, tags array<string>, counts array<bigint>"
+)
+EXAMPLE_NAMES = [column.split()[0] for column in EXAMPLE_COLUMNS.split(", ")]
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tfrecord_files").select("path", "content")
 
@@ -89,11 +98,35 @@ def tfrecord_file_health(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def tfrecord_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed example rows of every good frame holding a valid Example."""
+    """Typed example rows of every good frame holding a valid Example.
+
+    Frames are split, checked and decoded in one pass.  Bad frames, bad tails and
+    payloads that are not Examples are written to ``quarantine``.
+    """
     folder = workspace.output_dir(spark, "tfrecord_examples", out_dir)
-    frames = write_frames(_files(spark, data_dir), f"{folder}/frames")
-    frame_quarantine(frames).write.mode("overwrite").parquet(f"{folder}/frame_quarantine")
-    return typed_examples(decode_frames(frames, f"{folder}/examples"))
+    tfr.typed_records(_files(spark, data_dir), EXAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/records")
+    return good_examples(spark.read.parquet(f"{folder}/records"), f"{folder}/quarantine").select("path", "record_no", *EXAMPLE_NAMES)
+
+
+def good_examples(records: DataFrame, quarantine_dir: str) -> DataFrame:
+    """The typed rows of good records; the others are written to ``quarantine_dir``."""
+    bad = records.where(F.col("status") != tfr.GOOD).select("path", "record_no", "status", "error", "payload")
+    bad.write.mode("overwrite").parquet(quarantine_dir)
+    return records.where(F.col("status") == tfr.GOOD)
+
+
+def tfrecord_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode record files, write the typed examples as record files and read those again.
+
+    The files are added to a new folder, ``written`` under the output folder.  Returns the
+    examples that they hold; a written frame that does not read back well fails the job.
+    """
+    folder = workspace.output_dir(spark, "tfrecord_round_trip", out_dir)
+    examples = tfrecord_examples(spark, data_dir, f"{folder}/first").select(*EXAMPLE_NAMES)
+    record_source.write_records(tfr.encode_rows(examples), f"{folder}/written")
+    again = record_source.scan_records(spark, f"{folder}/written", EXAMPLE_COLUMNS)
+    message = F.concat(F.lit("a written record is "), "status", F.lit(": "), "path")
+    return fail_where(again, F.col("status") != tfr.GOOD, message).select(*EXAMPLE_NAMES)
 
 
 def tfrecord_feature_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

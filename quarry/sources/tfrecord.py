@@ -18,12 +18,16 @@ expressions over that map.
 
 from __future__ import annotations
 
+import io
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.functions import example_proto as ex
 from quarry.functions.crc32c import crc32c, mask, masked_many
@@ -31,6 +35,7 @@ from quarry.functions.crc32c import crc32c, mask, masked_many
 GOOD = "good"
 BAD_CHECKSUM = "bad_checksum"
 BAD_TAIL = "bad_tail"
+NOT_AN_EXAMPLE = "not_an_example"
 END = "end"
 
 FRAME_SCHEMA = (
@@ -119,9 +124,11 @@ class _FrameBuffer:
         return batch
 
 
-def _walk(out: _FrameBuffer, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    """Add a file's frames to ``out``, handing on its rows whenever it is full."""
-    n = len(content)
+def walk(out: _FrameBuffer, path: str, file: BinaryIO, n: int) -> Iterator[pa.RecordBatch]:
+    """Add the frames of a file of ``n`` bytes to ``out``, handing on its rows whenever it is full.
+
+    One frame is read at a time, so a file may be larger than memory.
+    """
     pos = 0
     record_no = 0
     truncated = False
@@ -129,17 +136,17 @@ def _walk(out: _FrameBuffer, path: str, content: bytes) -> Iterator[pa.RecordBat
         if n - pos < 12:
             truncated = True
         else:
-            length, length_check = _HEADER.unpack_from(content, pos)
-            if mask(crc32c(content[pos : pos + 8])) != length_check or n - pos - 12 < length + 4:
+            header = file.read(12)
+            length, length_check = _HEADER.unpack(header)
+            if mask(crc32c(header[:8])) != length_check or n - pos - 12 < length + 4:
                 truncated = True
         if truncated:
             out.row(path, record_no, BAD_TAIL)
             break
-        start = pos + 12
-        stop = start + length
-        out.frame(path, record_no, content[start:stop], _CHECK.unpack_from(content, stop)[0])
+        payload = file.read(length)
+        out.frame(path, record_no, payload, _CHECK.unpack(file.read(4))[0])
         record_no += 1
-        pos = stop + 4
+        pos += length + 16
         if out.full:
             yield out.flush()
     out.row(path, record_no, END, file_bytes=n, truncated=truncated)
@@ -151,7 +158,8 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            yield from _walk(out, path, contents[i].as_py() or b"")
+            content = contents[i].as_py() or b""
+            yield from walk(out, path, io.BytesIO(content), len(content))
     last = out.flush()
     if last is not None:
         yield last
@@ -161,7 +169,7 @@ def read_record_files(spark, folder: str, glob: str = "*") -> DataFrame:
     """Record files under ``folder`` as ``(path, content)`` rows.
 
     Uses Spark's ``binaryFile`` source, which holds each file in one cell, so a
-    single file must stay under 2 GiB.
+    single file must stay under 2 GiB.  ``record_source.scan_records`` has no such limit.
     """
     return (
         spark.read.format("binaryFile")
@@ -262,6 +270,79 @@ def features_json(features: Column) -> Column:
     return F.to_json(F.map_from_entries(ordered))
 
 
+# --------------------------------------------------------------------------- typed columns
+
+#: List kind that holds the values of a column, by the type of one value.
+_KIND_OF = {T.StringType(): ex.BYTES_LIST, T.BinaryType(): ex.BYTES_LIST, T.FloatType(): ex.FLOAT_LIST, T.LongType(): ex.INT64_LIST}
+
+
+def typed_schema(columns: str) -> str:
+    """Where a record stands and what it is, then its features as typed columns.
+
+    ``columns`` is a DDL text such as ``label bigint, tags array<string>``.  Values are
+    text, binary, float or bigint, single or in arrays.
+    """
+    return f"path string, record_no bigint, status string, error string, payload binary, {columns}"
+
+
+def _column_values(field: T.StructField) -> Callable[[dict], object]:
+    """A function from a decoded Example to its value of ``field``.
+
+    A missing feature or one of another kind is NULL, and so is a single value
+    whose list is empty.
+    """
+    name, many = field.name, isinstance(field.dataType, T.ArrayType)
+    value_type = field.dataType.elementType if many else field.dataType
+    wanted, text = _KIND_OF[value_type], value_type == T.StringType()
+    missing = (None, [])
+
+    def value(features: dict) -> object:
+        kind, values = features.get(name, missing)
+        if kind != wanted:
+            return None
+        if not many:
+            values = values[:1]
+        if text:
+            values = [v.decode("utf-8", "replace") for v in values]
+        return values if many else values[0] if values else None
+
+    return value
+
+
+def typed(frames: Iterator[pa.RecordBatch], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    """Decode batches of frames into rows of :func:`typed_schema`, frame by frame in one pass.
+
+    Only records set aside keep their payload.
+    """
+    arrow = to_arrow_schema(schema)
+    getters = [_column_values(field) for field in schema.fields[5:]]
+    for batch in frames:
+        rows: list[list] = [[] for _ in schema.fields]
+        names = ("path", "record_no", "status", "payload")
+        for path, record_no, status, payload in zip(*(batch.column(name).to_pylist() for name in names), strict=True):
+            if status == END:
+                continue
+            features, error = {}, None
+            if status == GOOD:
+                try:
+                    features, payload = ex.decode_example(payload), None
+                except ex.DecodeError as err:
+                    status, error = NOT_AN_EXAMPLE, str(err)
+            values = [get(features) for get in getters]
+            for column, value in zip(rows, (path, record_no, status, error, payload, *values), strict=True):
+                column.append(value)
+        yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(rows, arrow, strict=True)], schema=arrow)
+
+
+def typed_records(files: DataFrame, columns: str) -> DataFrame:
+    """All records of ``(path, content)`` files with typed feature columns, read in one pass.
+
+    ``status`` is good, bad_checksum, bad_tail or not_an_example.
+    """
+    schema = T.StructType.fromDDL(typed_schema(columns))
+    return files.select("path", "content").mapInArrow(lambda batches: typed(_split_batches(batches), schema), schema)
+
+
 # --------------------------------------------------------------------------- writing
 
 
@@ -279,3 +360,33 @@ def encode_frame(payload: bytes) -> bytes:
 def encode_file(payloads: Sequence[bytes]) -> bytes:
     """A whole record file holding ``payloads`` in order."""
     return b"".join(encode_frame(p) for p in payloads)
+
+
+def encode_rows(df: DataFrame) -> DataFrame:
+    """One column ``payload``: each row of ``df`` as an Example.
+
+    Columns are named and typed as for :func:`typed_schema`.  A NULL is a missing
+    feature, and an empty array is a feature with an empty list of its kind.  NULLs
+    inside an array fail the job, because an Example cannot hold them.
+    """
+    fields = []
+    for field in df.schema:
+        many = isinstance(field.dataType, T.ArrayType)
+        value_type = field.dataType.elementType if many else field.dataType
+        if value_type not in _KIND_OF:
+            raise TypeError(f"an Example cannot hold {field.name}, which is {field.dataType.simpleString()}")
+        fields.append((field.name, _KIND_OF[value_type], many, value_type == T.StringType()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = []
+            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                features = {}
+                for (name, kind, many, text), value in zip(fields, row, strict=True):
+                    if value is not None:
+                        values = value if many else [value]
+                        features[name] = kind, [v.encode() for v in values] if text else values
+                payloads.append(ex.encode_example(features))
+            yield pa.RecordBatch.from_arrays([pa.array(payloads, pa.binary())], ["payload"])
+
+    return df.mapInArrow(run, "payload binary")
