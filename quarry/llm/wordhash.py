@@ -27,6 +27,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+#: Text that is hashed at a time, in bytes.
+BLOCK = 4 << 20
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     if n:
@@ -59,11 +63,20 @@ def word_hashes(texts: pa.StringArray, lower: bool = False) -> tuple[np.ndarray,
     stops = np.flatnonzero(inside & (~after | edge[1:])) + 1
     if lower:
         content = _LOWER[content]
+    hashes, word = np.empty(len(starts), np.uint64), 0
+    while word < len(starts):
+        start = starts[word]
+        after = max(word + 1, int(np.searchsorted(starts, start + BLOCK)))
+        hashes[word:after] = _run_hashes(content[start : stops[after - 1]], starts[word:after] - start, stops[word:after] - start)
+        word = after
+    return hashes, np.searchsorted(starts, ends)
+
+
+def _run_hashes(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the words that start and stop at these bytes."""
     sums = np.zeros(len(content) + 1, np.uint64)
     np.cumsum((content.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(content)), out=sums[1:])
-    back = _powers(_INVERSE, len(content) + 1)
-    hashes = mix((sums[stops] - sums[starts]) * back[starts])
-    return hashes, np.searchsorted(starts, ends)
+    return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(content) + 1)[starts])
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
