@@ -8,9 +8,16 @@ distances from a table of query-to-codeword distances.  Each code's own error is
 known, so a vector is only passed over when it cannot be close enough; the
 rest are compared exactly, in double precision.
 
-Vectors of each length have an index and lists of their own.  Centroids and
-codewords are fitted on a bounded sample; all vectors are indexed and searched.  Equal vectors are searched once.  Long lists are dealt into pieces,
-and a task returns counts and joined groups, never pairs.
+Two near vectors can lie on either side of the border between two lists.  Looking
+into many lists would find them, but at the cost of comparing nearly everything.
+Instead there are two indexes with centroids of their own, whose borders run
+elsewhere, and few lists are searched in each.  A pair that the first index
+covers is not counted again in the second.
+
+Vectors of each length have indexes and lists of their own.  Centroids and codewords
+are fitted on a bounded sample; all vectors are indexed and searched.  Equal vectors
+are searched once.  Long lists are dealt into pieces, and a task returns counts and
+joined groups, never pairs.
 """
 
 from __future__ import annotations
@@ -36,8 +43,12 @@ SAMPLE = 50_000
 #: Vectors per inverted list, and the largest number of lists.
 LIST_SIZE, MOST_LISTS = 500, 4096
 SUBSPACES, CODES = 8, 256
-#: A list is searched if its squared distance exceeds the closest one's by less.
-PROBE_SLACK = 0.4
+#: Indexes with centroids of their own.
+INDEXES = 2
+#: A list is searched if its squared distance exceeds the closest one's by no more.
+PROBE_SLACK = 0.05
+#: Points whose distances to all centres are held at a time.
+BLOCK = 4096
 #: Vectors of one list, and queries to it, that a task compares at a time.
 PIECE = 1024
 #: Pairs that are compared exactly at a time.
@@ -50,13 +61,19 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(0, (points**2).sum(1)[:, None] - 2 * cross + (centres**2).sum(1)[None, :])
 
 
+def closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point."""
+    blocks = [nearest(points[i : i + BLOCK], centres).argmin(1) for i in range(0, len(points), BLOCK)]
+    return np.concatenate([np.empty(0, np.int64), *blocks])
+
+
 def fit_centres(points: np.ndarray, k: int, rounds: int = 10, seed: int = 7) -> np.ndarray:
     """Centres of ``k`` groups by Lloyd's method; fewer if there are fewer points."""
     points = np.unique(points, axis=0)
     rng = np.random.default_rng(seed)
     centres = points[rng.permutation(len(points))[:k]].copy()
     for _ in range(rounds):
-        own = nearest(points, centres).argmin(1)
+        own = closest(points, centres)
         size = np.bincount(own, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, own, points)
@@ -66,18 +83,34 @@ def fit_centres(points: np.ndarray, k: int, rounds: int = 10, seed: int = 7) ->
 
 @dataclass
 class Index:
-    """Coarse centroids and, per subspace, its columns and codewords."""
+    """Coarse centroids and, per subspace, its columns and codewords.
+
+    ``first`` is the number of the first list among those of all indexes.
+    """
 
+    first: int
     lists: np.ndarray
     columns: list[np.ndarray]
     words: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> Index:
-        coarse = fit_centres(sample, lists)
-        residuals = sample - coarse[nearest(sample, coarse).argmin(1)]
+    def fit(cls, sample: np.ndarray, lists: int, first: int, seed: int) -> Index:
+        coarse = fit_centres(sample, lists, seed=seed)
+        residuals = sample - coarse[closest(sample, coarse)]
         columns = [c for c in np.array_split(np.arange(sample.shape[1]), SUBSPACES) if len(c)]
-        return cls(coarse, columns, [fit_centres(residuals[:, c], CODES) for c in columns])
+        return cls(first, coarse, columns, [fit_centres(residuals[:, c], CODES) for c in columns])
+
+    def probed(self, distance: np.ndarray) -> np.ndarray:
+        """Which lists are searched, from the squared distances to all of them."""
+        return distance <= distance.min(1, keepdims=True) + PROBE_SLACK
+
+    def covers(self, vectors: np.ndarray, query: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Whether each query searches the list that holds the vector beside it.
+
+        ``query`` and ``found`` are rows of ``vectors``.
+        """
+        distance = nearest(vectors, self.lists)
+        return self.probed(distance)[query, distance.argmin(1)[found]]
 
     def encode(self, vectors: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals and the distance between each vector and its code."""
@@ -111,8 +144,8 @@ def by_length(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.ndar
         yield int(length), np.flatnonzero(lengths == length)
 
 
-def fit_indexes(classes: DataFrame) -> dict[int, tuple[int, Index]]:
-    """For each vector length, the number of its first list and its index.
+def fit_indexes(classes: DataFrame) -> dict[int, list[Index]]:
+    """For each vector length, its indexes.
 
     Every length gives its share of the sample by rows or an equal share,
     whichever is larger, and one vector at least.
@@ -128,9 +161,11 @@ def fit_indexes(classes: DataFrame) -> dict[int, tuple[int, Index]]:
     sample = classes.join(F.broadcast(sizes), length == F.col("length")).where(drawn).select("embedding").toArrow().column(0)
     indexes, first = {}, 0
     for size, rows in by_length(sample):
-        index = Index.fit(matrix(sample.take(pa.array(rows))), min(MOST_LISTS, found[size] // LIST_SIZE + 1))
-        indexes[size] = first, index
-        first += len(index.lists)
+        points = matrix(sample.take(pa.array(rows)))
+        indexes[size] = []
+        for seed in range(INDEXES):
+            indexes[size].append(Index.fit(points, min(MOST_LISTS, found[size] // LIST_SIZE + 1), first, seed))
+            first += len(indexes[size][-1].lists)
     return indexes
 
 
@@ -165,15 +200,17 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length, rows in by_length(batch.column("embedding")):
-                first, index = indexes.value[length]
                 alike = batch.take(pa.array(rows))
-                distance = nearest(matrix(alike.column("embedding")), index.lists)
-                row, near = np.nonzero(distance <= distance.min(1, keepdims=True) + PROBE_SLACK)
-                found = alike.take(pa.array(row))
-                stored = pa.array(distance.argmin(1)[row] == near)
-                yield pa.RecordBatch.from_arrays(
-                    [*found.columns, pa.array(first + near), stored], [*found.schema.names, "list", "stored"]
-                )
+                unit = matrix(alike.column("embedding"))
+                for index in indexes.value[length]:
+                    for start in range(0, len(unit), BLOCK):
+                        distance = nearest(unit[start : start + BLOCK], index.lists)
+                        row, near = np.nonzero(index.probed(distance))
+                        found = alike.take(pa.array(start + row))
+                        stored = pa.array(distance.argmin(1)[row] == near)
+                        yield pa.RecordBatch.from_arrays(
+                            [*found.columns, pa.array(index.first + near), stored], [*found.schema.names, "list", "stored"]
+                        )
 
     probes = classes.mapInArrow(probe, "embedding array<float>, vec_id long, copies long, list long, stored boolean")
     probes = workspace.materialize(probes, "vector-probes")
@@ -184,8 +221,9 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
             return None
         ids, copies = piece.column("vec_id").to_numpy(), piece.column("copies").to_numpy()
         unit = matrix(piece.column("embedding"))
-        first, index = indexes.value[unit.shape[1]]
-        own = int(piece.column("list")[0].as_py()) - first
+        number = piece.column("list")[0].as_py()
+        *earlier, index = [index for index in indexes.value[unit.shape[1]] if index.first <= number]
+        own = number - index.first
         held, asking = np.flatnonzero(stored), np.flatnonzero(~stored)
         codes, error = index.encode(unit[held], np.full(len(held), own))
         reach = np.sqrt(2 - 2 * LEAST_COSINE) + error + 1e-3
@@ -194,6 +232,10 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         cosine = [(unit[query[i : i + PAIRS]] * unit[found[i : i + PAIRS]]).sum(1) for i in range(0, len(query), PAIRS)]
         linked = (np.concatenate([np.empty(0), *cosine]) >= LEAST_COSINE) & (ids[query] != ids[found])
         query, found = query[linked], found[linked]
+        for other in earlier:
+            if len(query):
+                new = ~other.covers(unit, query, found)
+                query, found = query[new], found[new]
         if not len(query):
             return None
         order = np.argsort(ids, kind="stable")

@@ -113,3 +113,25 @@ def test_vectors_of_every_length_are_linked(spark):
         links.update(dict(zip(ids.tolist(), ((unit @ unit.T) >= vectors.LEAST_COSINE).sum(1) - 1, strict=True)))
     assert {row["vec_id"]: row["n_links"] for row in found} == links
     assert all(row["component_id"] <= row["vec_id"] - row["vec_id"] % 2 for row in found)
+
+
+def test_few_lists_are_searched_and_nearly_all_links_found(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_SIZE", 100)
+    rng = np.random.default_rng(8)
+    unit = rng.normal(size=(3000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    # Each vector gets a partner at a cosine close to the least one.
+    other = rng.normal(size=unit.shape)
+    other -= (other * unit).sum(1, keepdims=True) * unit
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.951, 0.96, (3000, 1))
+    points = np.concatenate([unit, cosine * unit + np.sqrt(1 - cosine**2) * other])
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    indexes = vectors.fit_indexes(table)[64]
+    assert len(indexes) == 2 and all(len(index.lists) >= 50 for index in indexes)
+    for index in indexes:
+        assert index.probed(vectors.nearest(points, index.lists)).sum(1).mean() < len(index.lists) / 10
+    found = {row["vec_id"]: row for row in vectors.link_vectors(table).collect()}
+    assert set(row["n_links"] for row in found.values()) <= {0, 1}
+    assert np.mean([found[i]["n_links"] for i in found]) >= 0.99
+    assert np.mean([found[3000 + i]["component_id"] == i for i in range(3000)]) >= 0.995
