@@ -34,7 +34,7 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose text is never shown as part of a page's prose.
 HIDDEN_TAGS = frozenset(
-    "head script style template noscript iframe object svg math canvas audio video select textarea button".split()
+    "head script style template noscript iframe object svg canvas audio video select textarea button".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and roles that hold boilerplate whatever stands inside them.  Forms
@@ -55,8 +55,12 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Evidence for content in the terms of a log-odds score.
 IN_BOILERPLATE, IN_ARTICLE, NAMED_BOILERPLATE, NAMED_CONTENT = -12.0, 5.0, -5.0, 2.0
 BASE, PER_WORD, MOST_WORDS, SENTENCE, LINK_TEXT = -1.0, 0.08, 40, 0.5, -4.0
+#: Titles, list items and cells are short by nature, so their neighbours decide.
+SHORT_TAGS, BASE_OF_SHORT = frozenset("h1 h2 h3 h4 h5 h6 li dt dd th td caption figcaption".split()), -0.3
 #: Cost of different labels for blocks that follow each other, and for siblings.
-NEXT_BLOCK, SAME_PARENT = 0.2, 0.3
+#: A title is tied to the block that follows it.
+NEXT_BLOCK, SAME_PARENT, TITLE = 0.2, 0.3, 1.0
+TITLE_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -94,6 +98,11 @@ class Element:
         """Whether this is boilerplate unless it frames the page's own text."""
         return self.tag == "form" or not self.names.isdisjoint(READER_NAMES)
 
+    @property
+    def named(self) -> bool:
+        """Whether its names tell of boilerplate, as those of a page's frame may do too."""
+        return not self.names.isdisjoint(BOILERPLATE_NAMES)
+
     @property
     def article(self) -> bool:
         return self.tag in ("article", "main") or self.role in ("article", "main")
@@ -107,6 +116,7 @@ class Block:
     parent: int
     text: list[str] = field(default_factory=list)
     link_chars: int = 0
+    tag: str = ""
 
 
 class PageBlocks(HTMLParser):
@@ -134,13 +144,14 @@ class PageBlocks(HTMLParser):
         names = frozenset(n.lower() for n in _NAME.findall(named)) if named != " " else frozenset()
         one = Element(tag, len(self.elements) + 1, above, values.get("role", ""), names)
         one.hidden = above.hidden or tag in HIDDEN_TAGS or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
-        one.link = above.link or tag == "a"
+        # An anchor without a target is no link, and it is often never closed.
+        one.link = above.link or tag == "a" and "href" in values
         self.elements.append(one)
         self.open.append(one)
 
     def rate_all(self) -> None:
         """Set the scores of all elements, once the whole page is known."""
-        if any(one.wrapper for one in self.elements):
+        if any(one.wrapper or one.named for one in self.elements):
             self.find_frames()
         for one in self.elements:
             one.score, one.sticky = one.above.score, one.above.sticky
@@ -150,22 +161,31 @@ class PageBlocks(HTMLParser):
     def find_frames(self) -> None:
         """Mark the forms and named elements that frame the page's own text.
 
-        These are the elements around a main element, a form with more text than
-        the rest of the page, and the elements around the longest article if it
+        These are the elements around a main element, a form or named element with
+        more text than the rest of the page, and the elements around the longest article if it
         outweighs the text that stands in no form, named element or boilerplate.
         The last rule tells a page's article from one that is a reader's comment.
         """
         for one in self.elements:
-            around = list(one.upwards())
-            if "main" in (one.tag, one.role) and not one.hidden and not any(e.fixed for e in around):
-                for outer in around:
-                    outer.frame = True
-        texts = [(len(" ".join("".join(block.text).split())), list(block.inside.upwards())) for block in self.blocks]
-        in_form = Counter()
+            if "main" in (one.tag, one.role) and not one.hidden:
+                around = list(one.upwards())
+                if not any(e.fixed for e in around):
+                    for outer in around:
+                        outer.frame = True
+        # Only elements that matter below are listed, so deep nesting costs little.
+        outside: dict[int, tuple[Element, ...]] = {0: ()}
+        for one in self.elements:
+            above = outside[one.above.number]
+            matters = one.fixed or one.wrapper or one.named or one.article or one.tag == "header"
+            outside[one.number] = (one, *above) if matters else above
+        texts = [(len(" ".join("".join(block.text).split())), outside[block.inside.number]) for block in self.blocks]
+        inside, total = Counter(), sum(length for length, _ in texts)
         for length, around in texts:
-            in_form.update({e.number: length for e in around if e.tag == "form"})
+            for one in around:
+                if one.tag == "form" or one.named:
+                    inside[one.number] += length
         for one in self.elements:
-            one.frame |= 2 * in_form[one.number] > sum(length for length, _ in texts)
+            one.frame |= 2 * inside[one.number] > total
         free, in_article = 0, Counter()
         for length, around in texts:
             if any(e.fixed or e.tag == "header" for e in around):
@@ -185,7 +205,7 @@ class PageBlocks(HTMLParser):
             one.score, one.sticky = IN_BOILERPLATE, True
         elif one.tag == "header":
             one.score, one.sticky = (one.score, False) if one.score >= IN_ARTICLE else (IN_BOILERPLATE, True)
-        elif one.names & BOILERPLATE_NAMES and not one.wrapper:
+        elif one.named and not one.wrapper and not one.frame:
             one.score = NAMED_BOILERPLATE
         elif one.article:
             one.score = IN_ARTICLE
@@ -216,7 +236,7 @@ class PageBlocks(HTMLParser):
             at = len(self.open) - 1
             while at and self.open[at].tag not in BLOCK_TAGS:
                 at -= 1
-            self.current = Block(inside, self.open[max(0, at - 1)].number)
+            self.current = Block(inside, self.open[max(0, at - 1)].number, tag=self.open[at].tag)
             self.blocks.append(self.current)
         self.current.text.append(data)
         if inside.link:
@@ -226,8 +246,9 @@ class PageBlocks(HTMLParser):
 def content_score(block: Block, text: str) -> float:
     """Log-odds that a block is content."""
     words = min(MOST_WORDS, text.count(" ") + 1)
+    base = BASE_OF_SHORT if block.tag in SHORT_TAGS else BASE
     sentence = SENTENCE if text[-1] in ".!?…。" else 0.0
-    return block.inside.score + BASE + PER_WORD * words + sentence + LINK_TEXT * min(1.0, block.link_chars / len(text))
+    return block.inside.score + base + PER_WORD * words + sentence + LINK_TEXT * min(1.0, block.link_chars / len(text))
 
 
 def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -292,7 +313,7 @@ def main_text(html: str | None) -> str:
     last_child: dict[int, int] = {}
     for i, (block, _) in enumerate(blocks):
         if i:
-            edges[i - 1, i] = NEXT_BLOCK
+            edges[i - 1, i] = NEXT_BLOCK + (TITLE if blocks[i - 1][0].tag in TITLE_TAGS else 0.0)
         if block.parent in last_child:
             pair = (last_child[block.parent], i)
             edges[pair] = edges.get(pair, 0.0) + SAME_PARENT

@@ -1,11 +1,12 @@
 """Pages, conversations and vectors on small inputs made up for the tests."""
 
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from quarry.llm import chat, pages, vectors
+from quarry.llm import chat, language, pages, vectors
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body class="nav-open">
 <div id="cookie-notice"><p>We use cookies to improve the site for you, please accept them.</p></div>
@@ -135,3 +136,34 @@ def test_few_lists_are_searched_and_nearly_all_links_found(spark, monkeypatch):
     assert set(row["n_links"] for row in found.values()) <= {0, 1}
     assert np.mean([found[i]["n_links"] for i in found]) >= 0.99
     assert np.mean([found[3000 + i]["component_id"] == i for i in range(3000)]) >= 0.995
+
+
+LIST = "<h2>Pancakes</h2><p>Mix these in a large bowl until the batter is smooth, then let it rest.</p><ul><li>one egg<li>two cups milk</ul>"
+SIDEBAR = "<div class='sidebar'>Buy now and see more offers.</div>"
+STORY_LINES = pages.main_text(f"<article>{STORY}</article>").split("\n")
+LIST_LINES = ["Pancakes", "Mix these in a large bowl until the batter is smooth, then let it rest.", "one egg", "two cups milk"]
+
+
+@pytest.mark.parametrize(
+    ("body", "lines"),
+    [
+        (f"<div class='with-sidebar'>{NAV}{STORY}{SIDEBAR}{FOOTER}</div>", STORY_LINES),
+        (f"<div class='page-header-fixed'>{STORY}</div>{FOOTER}", STORY_LINES),
+        (f"<a name='top'>{NAV}{STORY}{FOOTER}", STORY_LINES),
+        (f"{NAV}{LIST}{STORY}{FOOTER}", LIST_LINES + STORY_LINES),
+        ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", ["So x=2 holds."]),
+    ],
+)
+def test_articles_on_common_layouts_are_whole(body, lines):
+    assert pages.main_text(body).split("\n") == lines
+
+
+def test_deep_nesting_takes_little_time():
+    start = time.process_time()
+    pages.main_text("<form>" + "<div>some words here " * 4000)
+    assert time.process_time() - start < 3
+
+
+def test_number_signs_are_no_letters():
+    model = language.Model(["en"], {"a": 0}, {"a": 0}, np.zeros((1, 1)))
+    assert [model.predict(text)[0] for text in ("½ ² Ⅷ ① 12 _", "a", None)] == ["und", "en", "und"]
