@@ -8,19 +8,19 @@ last tokens along the current path, so that a prefix which many words share is
 encoded once.  A word's tokens are then read off backwards.
 
 Texts stay in the task that reads them; nothing is shuffled.  Each Python
-worker keeps the encodings of recent words, up to a fixed number.
+worker keeps the encodings of recent words, up to a fixed size.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -36,13 +36,21 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded words that a worker remembers before it starts afresh.
-MAX_WORDS = 600_000
-#: Finds white space at an end of a piece between single spaces.
-EDGE_SPACE = re.compile(r"[^\S ](?: |$)|(?:^| )[^\S ]").search
+#: Memory for encoded words in a worker, in bytes, before it starts afresh; about so
+#: much goes to each of them besides its text and ids.
+REMEMBERED, ENTRY = 160_000_000, 200
+#: Pairs of tokens that a worker remembers.
+MAX_PAIRS = 600_000
+#: White space other than the space itself.
+OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and c != 0x20]
 VOCABULARY = "byte_bpe_50k.json"
 
 
+def has_edge_space(text: str) -> bool:
+    """Whether a piece between single spaces starts or ends in other white space."""
+    return text[0].isspace() or text[-1].isspace() or any(c in text and (f" {c}" in text or f"{c} " in text) for c in OTHER_SPACE)
+
+
 def byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte in the vocabulary file.
 
@@ -63,6 +71,7 @@ class Vocabulary:
             return bytes(alphabet[c] for c in token)
 
         self.ids = {raw(token): i for token, i in spec["model"]["vocab"].items()}
+        self.codes = {token: struct.pack("=i", i) for token, i in self.ids.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.parts = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
@@ -73,6 +82,11 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
         self.longest = max(map(len, self.ids))
+        #: Finds all tokens in a text; one character stands for each byte.
+        self.tokens = ahocorasick.Automaton()
+        for token in self.ids:
+            self.tokens.add_word(token.decode("latin-1"), token)
+        self.tokens.make_automaton()
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.special_pattern = regex.compile(f"({'|'.join(names)})") if names else None
         self.split = regex.compile(SPLIT_PATTERN).findall
@@ -80,6 +94,7 @@ class Vocabulary:
         self.whole: dict[bytes, bool] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def merge(self, text: bytes) -> list[bytes]:
         """Plain byte-pair encoding of a short text."""
@@ -97,7 +112,7 @@ class Vocabulary:
         """Whether two tokens stay as they are when their texts are encoded together."""
         pair = (before, token)
         if pair not in self.follows:
-            if len(self.follows) >= MAX_WORDS:
+            if len(self.follows) >= MAX_PAIRS:
                 self.follows.clear()
             self.follows[pair] = self.is_whole(token) and self.stay_apart(before, token)
         return self.follows[pair]
@@ -126,15 +141,6 @@ class Vocabulary:
                 limit, left = left_made, left_end
         return False
 
-    def last_token(self, word: bytes, end: int, last: list[bytes]) -> bytes:
-        """The last token of the encoding of ``word[:end]``, given those of its prefixes."""
-        ids = self.ids
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end]
-            if token in ids and (self.can_follow(token, last[start]) if start else self.is_whole(token)):
-                return token
-        raise ValueError(f"the vocabulary cannot encode {word[:end][-20:]!r}")
-
     def learn(self, words: Iterable[str]) -> None:
         """Encode words by a depth-first walk over their trie.
 
@@ -149,31 +155,56 @@ class Vocabulary:
             while depth < shortest and before[depth] == path[depth]:
                 depth += 1
             del last[depth + 1 :]
-            for end in range(depth + 1, len(path) + 1):
-                last.append(self.last_token(path, end, last))
+            self.walk(path, last)
             self.words[word] = self.read_back(last)
 
+    def walk(self, path: bytes, last: list[bytes]) -> None:
+        """Append the last token of the encoding of each longer prefix of ``path``.
+
+        The automaton names the tokens that end at a byte, longest first.  Exactly one
+        of them can follow the encoding of what stands before it.
+        """
+        known, length = self.follows.get, len(last)
+        for at, token in self.tokens.iter(path.decode("latin-1"), max(0, length - self.longest)):
+            if at + 1 == length:
+                start = length - len(token)
+                fits = known((last[start], token)) if start else self.is_whole(token)
+                if fits or fits is None and self.can_follow(token, last[start]):
+                    last.append(token)
+                    length += 1
+        if length <= len(path):
+            raise ValueError(f"the vocabulary cannot encode {path[:length][-20:]!r}")
+
     def read_back(self, last: list[bytes]) -> bytes:
         """The ids of the word that ends the current path, as 32-bit integers."""
-        found, end = [], len(last) - 1
+        found, end, codes = [], len(last) - 1, self.codes
         while end:
-            found.append(self.ids[last[end]])
-            end -= len(last[end])
-        return struct.pack(f"={len(found)}i", *reversed(found))
+            token = last[end]
+            found.append(codes[token])
+            end -= len(token)
+        found.reverse()
+        return b"".join(found)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text.  Special tokens in a text get their own id."""
         plan = [list(self.cut(text)) for text in texts]
-        if len(self.pieces) > MAX_WORDS or len(self.words) > MAX_WORDS:
+        if self.held > REMEMBERED:
             self.pieces.clear()
             self.words.clear()
+            self.held = 0
         new = set(chain.from_iterable(chain.from_iterable(plan))).difference(self.pieces)
         split = {piece: [piece] if piece in self.special else self.split(piece) for piece in new}
         words = sorted(set(chain.from_iterable(split.values())).difference(self.words, self.special))
         self.learn(words)
         for piece, own in split.items():
-            special = self.special.get(piece)
-            self.pieces[piece] = b"".join(map(self.words.__getitem__, own)) if special is None else struct.pack("=i", special)
+            if piece in self.special:
+                self.pieces[piece] = struct.pack("=i", self.special[piece])
+            elif len(own) == 1:
+                self.pieces[piece] = self.words[own[0]]
+            else:
+                self.pieces[piece] = b"".join(map(self.words.__getitem__, own))
+                self.held += ENTRY + len(piece) + len(self.pieces[piece])
+        self.held += sum(ENTRY + len(word) + len(self.words[word]) for word in words)
         known = self.pieces.__getitem__
         return [np.frombuffer(b"".join(map(known, chain.from_iterable(parts))), np.int32) for parts in plan]
 
@@ -189,7 +220,7 @@ class Vocabulary:
                 yield [part]
             elif part:
                 pieces = part.split(" ")
-                if all(pieces) and not EDGE_SPACE(part):
+                if all(pieces) and not has_edge_space(part):
                     yield pieces[:1]
                     yield [" " + piece for piece in pieces[1:]]
                 else:

@@ -171,3 +171,14 @@ def test_empty_tables(docs):
     jobs = [mixing.mix_sources, quality.judge, lines.dedup_lines, bpe.encode_texts, near_copies.near_copies]
     for job in [*jobs, mixing.draw_mix, quality.keep_good, passages.remove_repeated_passages]:
         assert job(none).collect() == []
+
+
+def test_texts_without_spaces_are_encoded_alike(monkeypatch):
+    """Long runs made up for the test, with a memory for words that is often full."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    vocabulary = bpe.Vocabulary(bpe.read_vocabulary())
+    texts = ["".join(chr(0x4E00 + i * i % 7919) for i in range(3000)), "abcdefghij" * 300, "ab" * 999 + "é", "=" * 700, "lalelu" * 99]
+    for _ in range(2):
+        encoded = [ids.tolist() for ids in vocabulary.encode(texts)]
+        assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
