@@ -6,8 +6,8 @@ groups that hold the same bytes in both encodings.  The last tokens of a group e
 together and are linked; how often a pair is linked in all texts tells which
 tokens stand for each other.
 
-Both tokenizers report which part of the text a token covers.  In words of single-byte
-characters these spans are exact cuts.  A character of several bytes may be split
+Both tokenizers report which part of the text a token covers.  Most of these spans
+end in exact cuts.  A character of several bytes may be split
 over tokens, and then the spans only say which characters a token touches; the bytes
 of each token, decoded from its vocabulary entry, find the cuts inside.
 
@@ -22,8 +22,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -33,11 +33,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from quarry import workspace
 from quarry.llm.arrow_rows import slices, with_columns
-from quarry.llm.bpe import byte_alphabet
+from quarry.llm.bpe import byte_alphabet, has_edge_space
 from quarry.sources.tables import read_table
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -46,28 +46,33 @@ SPACE = "▁"
 #: A space between two characters that are not white space: no token of either
 #: tokenizer reaches over it.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
-#: Text of the words that a worker remembers before it starts afresh, in characters.
-REMEMBERED = 4_000_000
+#: Text of the words that a worker remembers, in characters; up to twice as many for a while.
+REMEMBERED = 1_500_000
+#: New words that are aligned at a time.
+AT_ONCE = 1000
 ADDED = {
     "n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(),
     "groups": T.StringType(), "links": T.ArrayType(T.LongType()),
 }
 
 
-def token_ends(text: str, spans: Iterable[int], tokens: list[bytes]) -> list[int]:
+def token_ends(text: str, spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
     """Where tokens end in ``text``, in bytes.
 
-    ``spans`` has the ends that a tokenizer reports.  They are exact as long as every
-    character is one byte.  Where characters have more, tokens can end inside one,
-    and the lengths of the decoded tokens tell where.
+    ``spans`` has the characters that a tokenizer reports for each token.  Between
+    single-byte characters their ends are exact.  Where characters have more bytes,
+    several tokens can share one, and the lengths of the decoded tokens tell where
+    each ends.
     """
-    return list(spans) if text.isascii() else list(accumulate(map(len, tokens)))
+    return [stop for _, stop in spans] if text.isascii() else list(accumulate(map(len, tokens)))
 
 
 class Aligner:
     """Two tokenizers and the words that they have aligned so far."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
+        # A task has one core; more threads would only take turns on it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = Tokenizer.from_str(byte_vocabulary)
         self.a.encode_special_tokens = True
         self.a.no_truncation()
@@ -80,51 +85,65 @@ class Aligner:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.names = [str(i) for i in range(max(self.b_size, *self.a_bytes) + 1)]
         #: Words can be aligned one by one unless a piece holds a space behind other characters.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for i, p in enumerate(pieces) if not self.b.is_control(i))
         self.known: dict[str, tuple | None] = {}
+        #: Words known before those; the ones that come again are taken over.
+        self.older: dict[str, tuple | None] = {}
         self.held = 0
 
     def learn(self, words: list[str]) -> None:
         """Align words, each taken with a space in front."""
-        encoded = self.a.encode_batch([" " + word for word in words], add_special_tokens=False)
-        for word, a, b in zip(words, encoded, self.b.encode(words, return_type="proto", num_threads=1), strict=True):
-            self.known[word] = self.align(" " + word, a.ids, a.offsets, b.pieces)
-
-    def align(self, text: str, a_ids: list[int], offsets: list[tuple[int, int]], pieces: Sequence) -> tuple | None:
+        for start in range(0, len(words), AT_ONCE):
+            some = words[start : start + AT_ONCE]
+            by_a = self.a.encode_batch([" " + word for word in some], add_special_tokens=False)
+            by_b = self.b.encode(some, return_type="offset_mapping", num_threads=1)
+            for word, a, b in zip(some, by_a, by_b, strict=True):
+                self.known[word] = self.align(word, a, b)
+
+    def align(self, word: str, a: Encoding, b: dict[str, list]) -> tuple | None:
         """Numbers of tokens and groups, the groups as text, and the linked pairs.
 
-        None if the tokens do not spell the text.
+        None if the tokens do not spell the word.
         """
-        raw, b_ids = text.encode(), [piece.id for piece in pieces]
+        a_ids, b_ids, raw = a.ids, b["ids"], b" " + word.encode()
         a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_tokens) != raw or b"".join(b_tokens) != raw:
             return None
-        a_ends = token_ends(text, (stop for _, stop in offsets), a_tokens)
+        a_names, b_names = [self.names[i] for i in a_ids], [self.names[i] for i in b_ids]
+        if len(a_ids) == 1 or len(b_ids) == 1:
+            link = a_ids[-1] * self.b_size + b_ids[-1]
+            return len(a_ids), len(b_ids), f"{','.join(a_names)}|{','.join(b_names)}", link.to_bytes(8, "little")
+        a_ends = token_ends(word, a.offsets, a_tokens)
         # The space in front is not part of the text that sentencepiece was given.
-        b_ends = token_ends(text, (piece.end + 1 for piece in pieces), b_tokens)
-        groups, links, i, j, q = [], [], 0, 0, 0
+        before = 1 if word.isascii() else 0
+        b_place = {end + before: q for q, end in enumerate(token_ends(word, b["offsets"], b_tokens))}
+        groups, links, i, j = [], [], 0, 0
         for p, end in enumerate(a_ends):
-            while b_ends[q] < end:
-                q += 1
-            if b_ends[q] == end:
-                groups.append(f"{','.join(map(str, a_ids[i : p + 1]))}|{','.join(map(str, b_ids[j : q + 1]))}")
+            if end in b_place:
+                q = b_place[end]
+                groups.append(f"{','.join(a_names[i : p + 1])}|{','.join(b_names[j : q + 1])}")
                 links.append(a_ids[p] * self.b_size + b_ids[q])
                 i, j = p + 1, q + 1
-        return len(a_ids), len(b_ids), ";".join(groups), array("q", links).tobytes()
+        return len(a_ids), len(b_ids), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
 
     def words(self, text: str) -> list[str]:
-        return WORD_START.split(text) if self.by_word else [text]
+        if not self.by_word:
+            return [text]
+        words = text.split(" ")
+        return words if all(words) and not has_edge_space(text) else WORD_START.split(text)
 
     def align_all(self, texts: list[str]) -> list[tuple]:
         """For each text n_a, n_b, n_groups, the groups and the links as 64-bit integers; all empty without tokens."""
         cut = [self.words(text) if text else [] for text in texts]
         if self.held > REMEMBERED:
-            self.known.clear()
-            self.held = 0
-        new = list(set().union(*cut).difference(self.known))
+            self.older, self.known, self.held = self.known, {}, 0
+        new = set().union(*cut).difference(self.known)
         self.held += sum(map(len, new))
-        self.learn(new)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        self.learn(list(new - again))
         return [self.joined(list(map(self.known.__getitem__, words))) for words in cut]
 
     def joined(self, found: list[tuple | None]) -> tuple:
@@ -189,31 +208,21 @@ def score_links(aligned: DataFrame, piece_model: str | None = None) -> DataFrame
     The table is read twice, so write the aligned tokens first.
     """
     b_size = sentencepiece.SentencePieceProcessor(model_proto=_read(piece_model, PIECE_MODEL)).get_piece_size()
+    counts = workspace.materialize(link_counts(aligned).withColumn("of", F.col("link") % b_size), "token-pairs")
+    highest = counts.groupBy("of").agg(F.max("count").alias("highest"))
     # Bounded by the vocabularies: one token of a pair ends in the other.
-    counts = link_counts(aligned).orderBy("link").toArrow()
-    links, count = counts.column("link").to_numpy(), counts.column("count").to_numpy()
-    highest = np.zeros(b_size, np.int64)
-    np.maximum.at(highest, links % b_size, count)
-    table = aligned.sparkSession.sparkContext.broadcast((links, count, count == highest[links % b_size]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, best = table.value
-        for batch in batches:
-            own = batch.column("links")
-            sizes = np.diff(own.offsets.to_numpy())
-            place = np.searchsorted(known, own.flatten().to_numpy())
-
-            def summed(values: np.ndarray, sizes: np.ndarray = sizes, place: np.ndarray = place) -> pa.Array:
-                sums = np.concatenate([[0], np.cumsum(values[place], dtype=np.int64)])
-                ends = np.cumsum(sizes)
-                return pa.array(sums[ends] - sums[ends - sizes])
-
-            scored = with_columns(batch, n_links=pa.array(sizes.astype(np.int64)), n_best=summed(best), count_sum=summed(times))
-            yield scored.drop_columns(["links"])
-
+    pairs = F.broadcast(counts.join(F.broadcast(highest), "of").select("link", "count", (F.col("count") == F.col("highest")).alias("best")))
     new = ["n_links", "n_best", "count_sum"]
-    kept = [field for field in aligned.schema if field.name not in ["links", *new]]
-    return aligned.mapInArrow(run, T.StructType([*kept, *[T.StructField(name, T.LongType()) for name in new]]))
+    kept = [F.col(name) for name in aligned.columns if name not in ["links", *new]]
+    # A row's links stay in its task, which adds them up before anything is shuffled.
+    rows = aligned.withColumn("_row", F.monotonically_increasing_id())
+    each = rows.select(*kept, "_row", F.explode_outer("links").alias("link"))
+    sums = each.join(pairs, "link", "left").groupBy(*kept, "_row").agg(
+        F.count("link").alias("n_links"),
+        F.count_if("best").alias("n_best"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("count_sum"),
+    )
+    return sums.drop("_row")
 
 
 def token_alignment(spark: SparkSession, data_dir: str, byte_vocabulary: str | None = None, piece_model: str | None = None) -> DataFrame:
