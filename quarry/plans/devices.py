@@ -256,6 +256,51 @@ def watchlist_prefilter(spark: SparkSession, data_dir: str, out_dir: str | None
     return found.hits
 
 
+WATCHLIST_FEATURE_SIGNALS_DUCKDB = PAIRS_DUCKDB + """
+, d AS (SELECT DISTINCT imei, feature, imei IN (SELECT imei FROM keys) AS on_list FROM pairs),
+t AS (SELECT COUNT(DISTINCT imei)::DOUBLE AS n, (COUNT(DISTINCT imei) FILTER (WHERE on_list))::DOUBLE AS l FROM d),
+f AS (SELECT feature, COUNT(*)::DOUBLE AS c, (COUNT(*) FILTER (WHERE on_list))::DOUBLE AS a FROM d GROUP BY feature)
+SELECT feature, c::BIGINT AS devices, a::BIGINT AS listed, CASE WHEN l > 0 THEN (a / c) / (l / n) END AS lift,
+       CASE WHEN l = 0 OR l = n OR c = n THEN 0.0
+            ELSE n * power(a * (n - c - l + a) - (c - a) * (l - a), 2) / (c * (n - c) * l * (n - l)) END AS statistic
+FROM f, t
+"""
+
+
+def feature_signals(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """How strongly each feature goes together with being on the watchlist.
+
+    One row per feature: ``feature``, the ``devices`` that carry it, how many of these
+    are ``listed``, the ``lift`` of the listed share over that of all devices, and the
+    chi-square ``statistic`` of carrying the feature against being listed.
+
+    A device counts once for each feature, whatever its number of lines.  The listing
+    is looked up once per device, before its features are joined to it.
+    """
+    carried = workspace.materialize(pairs.select("imei", "feature").distinct(), "device-features")
+    known, _ = rel.broadcast_if_small(keys.select(F.col("imei").alias("_key")).distinct())
+    devices = carried.select("imei").distinct().join(known, F.col("imei") == F.col("_key"), "left")
+    totals = devices.agg(F.count("*").alias("n"), F.count("_key").alias("l")).first()
+    n, on_list = F.lit(float(totals["n"])), F.lit(float(totals["l"]))
+    found = carried.join(known, F.col("imei") == F.col("_key"), "left").groupBy("feature")
+    found = found.agg(F.count("*").alias("devices"), F.count("_key").alias("listed"))
+    with_it, both = F.col("devices").cast("double"), F.col("listed").cast("double")
+    difference = both * (n - with_it - on_list + both) - (with_it - both) * (on_list - both)
+    cells = with_it * (n - with_it) * on_list * (n - on_list)
+    return found.select(
+        "feature",
+        "devices",
+        "listed",
+        F.when(on_list > 0, both / with_it / (on_list / n)).alias("lift"),
+        F.when(cells > 0, n * difference * difference / cells).otherwise(0.0).alias("statistic"),
+    )
+
+
+def watchlist_feature_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that mark watchlisted devices, each tested for association with the list."""
+    return feature_signals(_pairs(spark, data_dir), _keys(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- Bloom filters
 
 

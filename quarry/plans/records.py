@@ -8,7 +8,7 @@ health counts) scans the written table instead of decoding again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import workspace
@@ -138,3 +138,38 @@ def tfrecord_feature_dump(spark: SparkSession, data_dir: str, out_dir: str | Non
     return decoded.where(F.col("error").isNull()).select(
         "path", "record_no", tfr.features_json(F.col("features")).alias("text")
     )
+
+
+def score_auc(examples: DataFrame) -> DataFrame:
+    """How well ``score`` ranks examples with ``label`` 1 above those with label 0.
+
+    One row: ``examples`` used, ``skipped`` (another label, or no score), ``positives`` and
+    ``auc``, the share of pairs of a positive and a negative in which the positive has
+    the higher score, equal scores counting half.  It is NULL without such pairs.
+
+    Examples are counted per score first.  The negatives below a score are summed over
+    ranges of scores, so no task sees all scores.
+    """
+    score = F.col("score").cast("double")
+    usable = F.coalesce(F.col("label").isin(0, 1) & score.isNotNull() & ~F.isnan(score), F.lit(False))
+    totals = examples.agg(F.count_if(usable).alias("examples"), F.count_if(~usable).alias("skipped")).first()
+    positive = F.count_if(F.col("label") == 1).alias("p")
+    # Adding zero makes 0.0 of -0.0, so both are one score.
+    scores = examples.where(usable).groupBy((score + F.lit(0.0)).alias("s")).agg(positive, F.count_if(F.col("label") == 0).alias("n"))
+    ranged = scores.repartitionByRange("s").withColumn("part", F.spark_partition_id())
+    ranged = workspace.materialize(ranged, "score-counts")
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("all"))
+    before = F.coalesce(F.sum("all").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = Window.partitionBy("part").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("n").over(inside), F.lit(0)) + F.col("before")
+    counted = ranged.join(F.broadcast(parts.select("part", before.alias("before"))), "part").select("p", "n", lower.alias("lower"))
+    won = F.sum(F.col("p").cast("double") * (F.col("lower") + F.col("n") / 2))
+    pairs = F.sum("p").cast("double") * F.sum("n")
+    return counted.agg(F.coalesce(F.sum("p"), F.lit(0)).alias("positives"), F.when(pairs > 0, won / pairs).alias("auc")).select(
+        F.lit(totals["examples"]).alias("examples"), F.lit(totals["skipped"]).alias("skipped"), "positives", "auc"
+    )
+
+
+def record_score_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranking quality of the scores stored in record files."""
+    return score_auc(tfrecord_examples(spark, data_dir, out_dir).select("label", "score"))

@@ -410,3 +410,39 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     folder = workspace.output_dir(spark, "sequence_file_round_trip", out_dir)
     sequence.write_sequence_file(payment_pairs(_salaries(spark, data_dir)), folder)
     return sequence.read_sequence_file(spark, folder)
+
+
+# --------------------------------------------------------------------------- outliers
+
+SALARY_OUTLIERS_DUCKDB = """
+WITH once AS (SELECT DISTINCT pay_id, id, salary, paid_at FROM salaries WHERE id IS NOT NULL AND salary IS NOT NULL),
+q AS (SELECT id, quantile_cont(salary, 0.25) AS q1, quantile_cont(salary, 0.75) AS q3 FROM once GROUP BY id)
+SELECT pay_id, once.id, salary, paid_at, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+FROM once JOIN q ON once.id = q.id WHERE salary < q1 - 1.5 * (q3 - q1) OR salary > q3 + 1.5 * (q3 - q1)
+"""
+
+
+def usual_ranges(payments: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Per employee id the range that payments usually lie in: ``id, low, high``.
+
+    It reaches ``factor`` times the distance between the quartiles beyond them.
+    Quartiles are exact and interpolated.  Equal amounts of an employee are counted
+    first, so one with very many payments hands on few rows.
+    """
+    counted = payments.groupBy("id", "salary").agg(F.count("*").alias("n"))
+    quartiles = F.expr("percentile(salary, array(0.25, 0.75), n)")
+    found = counted.groupBy("id").agg(quartiles.alias("q"))
+    reach = factor * (F.col("q")[1] - F.col("q")[0])
+    return found.select("id", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
+
+
+def salary_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """Payments outside their employee's usual range, such as typing errors and reversals.
+
+    Re-sent payments count once; payments without an id or amount are left out.
+    """
+    payments = read_table(spark, data_dir, "salaries").select("pay_id", "id", "salary", "paid_at")
+    once = payments.where("id is not null and salary is not null").dropDuplicates(["pay_id"])
+    ranges = usual_ranges(once.select("id", "salary"), factor)
+    outside = (F.col("salary") < F.col("low")) | (F.col("salary") > F.col("high"))
+    return once.join(ranges, "id").where(outside).select("pay_id", "id", "salary", "paid_at", "low", "high")
