@@ -10,9 +10,8 @@
    these form families.
 4. Inside a family every pair is compared on the full shingle sets.
 
-Large buckets are split by further slots of the signatures, large families are dealt
-into pieces that all meet, and only links that join two
-groups leave a task, never all pairs.  Texts outside families are read once.
+Large buckets and large families are dealt into pieces that all meet, and only links
+that join two groups leave a task, never all pairs.  Texts outside families are read once.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import workspace
@@ -43,11 +42,9 @@ SLOTS, MISSED = 256, 5e-5
 #: Slots whose low bytes travel with a bucket's rows, and how far below the least
 #: similarity, in hundredths, an estimate still makes two texts a family.
 SKETCH, SKETCH_SLACK = 64, 25
-#: Texts of one bucket or family that a task compares at a time.
-PIECE = 512
-#: A larger bucket is split by so many slots of the sketch, in so many ways.  A pair at
-#: 85 % is then missed in 7 of 100,000 cases even if all its buckets are large.
-SPLIT_SLOTS, SPLIT_WAYS = 4, 4
+#: Texts in a piece of a family, and how many times more a piece of a bucket holds,
+#: where only sketches are compared.  A task compares two pieces at a time.
+PIECE, SKETCHES = 512, 8
 #: Text that is hashed at a time, in bytes, and shingles that are ranked at a time.
 HASH_BYTES, ELEMENTS = 1 << 20, 1 << 18
 #: Columns of the shingle matrix that are multiplied at a time.
@@ -156,9 +153,8 @@ def _sketch(band: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
-def _links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch | None:
+def _links(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch | None:
     """Links (a, b) from each node to the smallest one that it can reach."""
-    roots = local_roots(len(ids), left, right)
     joined = np.flatnonzero(roots != np.arange(len(ids)))
     if not len(joined):
         return None
@@ -166,18 +162,25 @@ def _links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBat
 
 
 def _alike_in_bucket(bucket: pa.Table, least_percent: int) -> pa.RecordBatch | None:
-    """Links between texts of a bucket whose sketches agree in enough slots."""
+    """Links between texts of a bucket whose sketches agree in enough slots.
+
+    A text that has been reached is not compared with others that have been, so many
+    copies of one text take a single pass.
+    """
     ids = bucket.column("doc_id").to_numpy()
     order = np.argsort(ids)
     sketches = np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)[order]
     least = (least_percent - SKETCH_SLACK) / 100 * SKETCH
-    left, right = [], []
-    for i in range(len(ids) - 1):
-        near = np.flatnonzero((sketches[i + 1 :] == sketches[i]).sum(axis=1) >= least)
-        left.append(np.full(len(near), i))
-        right.append(near + i + 1)
-    none = np.empty(0, np.int64)
-    return _links(ids[order], np.concatenate([none, *left]), np.concatenate([none, *right]))
+    roots, apart = np.arange(len(ids)), np.arange(len(ids))
+    while len(apart):
+        root, apart = apart[0], apart[1:]
+        reached = [root]
+        while reached and len(apart):
+            near = (sketches[apart] == sketches[reached.pop()]).sum(axis=1) >= least
+            roots[apart[near]] = root
+            reached.extend(apart[near])
+            apart = apart[~near]
+    return _links(ids[order], roots)
 
 
 def _linked_in_family(family: pa.Table, least_percent: int) -> pa.RecordBatch | None:
@@ -199,41 +202,39 @@ def _linked_in_family(family: pa.Table, least_percent: int) -> pa.RecordBatch |
         shared += matrix @ matrix.T
     union = size[:, None] + size[None, :] - shared
     left, right = np.nonzero(np.triu(100 * shared >= least_percent * union, 1))
-    return _links(ids, left, right)
+    return _links(ids, local_roots(len(ids), left, right))
+
+
+def _meeting(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each group into ``pieces``, so that every two pieces meet.
+
+    ``p`` and ``q`` name the two pieces.  A row comes once for each other piece of its
+    group, and once if there is no other.
+    """
+    dealt = rows.withColumn("piece", F.pmod(F.hash("doc_id"), F.col("pieces")))
+    partner = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("pieces") - 1)))
+    met = dealt.withColumn("other", partner).where((F.col("pieces") == 1) | (F.col("other") != F.col("piece")))
+    pair = {"p": F.least("piece", "other"), "q": F.greatest("piece", "other")}
+    return met.withColumns(pair).drop("pieces", "piece", "other")
 
 
 def _families(texts: DataFrame, least_percent: int) -> DataFrame:
     """(doc_id, family) of the texts that are likely to have a near copy.
 
     Only ids travel with the bands.  Sketches join the few rows whose bucket holds
-    another text.  A bucket of more than ``PIECE`` texts is split by further slots
-    of the sketches, in several ways, so that similar texts stay together.
+    another text.  In a bucket of any size every two texts are compared, or known to
+    belong together.
     """
     bands = texts.select("doc_id", F.explode("bands").alias("band"))
-    sizes = bands.groupBy(F.col("band").alias("_band")).agg(F.count("*").alias("texts")).where("texts > 1")
+    pieces = F.ceil(F.count("*") / (PIECE * SKETCHES)).cast("int")
+    sizes = bands.groupBy(F.col("band").alias("_band")).agg(F.count("*").alias("texts"), pieces.alias("pieces")).where("texts > 1")
     common, _ = broadcast_if_small(workspace.materialize(sizes, "copy-buckets"))
-    met = bands.join(common, F.col("band") == F.col("_band")).select("doc_id", "band", "texts")
-    sketched = met.join(texts.select("doc_id", "sketch"), "doc_id")
-
-    def finer(way: int) -> Column:
-        start = F.pmod(F.col("band") + 5 * way, F.lit(SKETCH // SPLIT_SLOTS)).cast("int") * SPLIT_SLOTS + 1
-        return F.xxhash64("band", F.lit(way), F.substring("sketch", start, F.lit(SPLIT_SLOTS)))
-
-    keys = F.when(F.col("texts") <= PIECE, F.array("band")).otherwise(F.array(*map(finer, range(SPLIT_WAYS))))
-    rows = workspace.materialize(sketched.select(F.explode(keys).alias("bucket"), "doc_id", "sketch"), "copy-bucket-rows")
-
-    # What is still large are mostly copies of one text.  It is dealt into pieces, and
-    # its first text stands in each of them and ties them together.
-    large = rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("texts"), F.min("doc_id").alias("tie"))
-    large = large.where(F.col("texts") > PIECE).select("_bucket", "tie", F.ceil(F.col("texts") / PIECE).cast("int").alias("pieces"))
-    large, _ = broadcast_if_small(workspace.materialize(large, "copy-large-buckets"))
-    own = F.array(F.coalesce(F.pmod(F.xxhash64("doc_id", "bucket"), F.col("pieces")), F.lit(0)).cast("int"))
-    everywhere = F.sequence(F.lit(0), F.col("pieces") - 1)
-    piece = F.explode(F.when(F.col("doc_id") == F.col("tie"), everywhere).otherwise(own))
-    dealt = rows.join(large, F.col("bucket") == F.col("_bucket"), "left").select("bucket", piece.alias("piece"), "doc_id", "sketch")
-    sorted_rows = dealt.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
+    met = bands.join(common, F.col("band") == F.col("_band")).select("doc_id", "band", "pieces")
+    sketched = _meeting(met.join(texts.select("doc_id", "sketch"), "doc_id"))
+    keys = ["band", "p", "q"]
+    sorted_rows = sketched.repartition(*keys).sortWithinPartitions(*keys)
     compare = partial(_alike_in_bucket, least_percent=least_percent)
-    alike = sorted_rows.mapInArrow(by_group(["bucket", "piece"], compare), "a long, b long")
+    alike = sorted_rows.mapInArrow(by_group(keys, compare), "a long, b long")
     return components(alike).withColumnRenamed("component", "family").withColumnRenamed("id", "doc_id")
 
 
@@ -244,12 +245,7 @@ def _confirmed(docs: DataFrame, families: DataFrame, least_percent: int) -> Data
     pieces meet in one task.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))
-    dealt = families.join(sizes, "family").withColumn("piece", F.pmod(F.hash("doc_id"), F.col("pieces")))
-    partner = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("pieces") - 1)))
-    met = dealt.withColumn("other", partner).where((F.col("pieces") == 1) | (F.col("other") != F.col("piece")))
-    placed = met.select(
-        F.col("doc_id").alias("_doc"), "family", F.least("piece", "other").alias("p"), F.greatest("piece", "other").alias("q")
-    )
+    placed = _meeting(families.join(sizes, "family")).withColumnRenamed("doc_id", "_doc")
     small, _ = broadcast_if_small(workspace.materialize(placed, "copy-families"))
     texts = docs.select("doc_id", "text").join(small, F.col("doc_id") == F.col("_doc")).drop("_doc")
     keys = ["family", "p", "q"]

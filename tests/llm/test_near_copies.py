@@ -25,6 +25,18 @@ def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
     assert {row["doc_id"]: row["component_id"] for row in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_all_texts_of_a_large_bucket_are_compared(spark, monkeypatch):
+    """The sketches, made up for the test, share one band; partners differ in every fourth slot."""
+    monkeypatch.setattr(near_copies, "PIECE", 2)
+    rows = []
+    for pair in range(60):
+        rows.append((2 * pair, [7], bytes([pair] * 4) * (near_copies.SKETCH // 4)))
+        rows.append((2 * pair + 1, [7], bytes([pair, pair, pair, 100 + pair]) * (near_copies.SKETCH // 4)))
+    texts = spark.createDataFrame(rows, "doc_id long, bands array<long>, sketch binary")
+    found = {row["doc_id"]: row["family"] for row in near_copies._families(texts, 85).collect()}
+    assert found == {i: i - i % 2 for i in range(120)}
+
+
 def test_parts_of_long_texts_give_the_same_result(monkeypatch):
     texts = pa.array([" ".join(f"wörd{i % 977}x{i % 13}" for i in range(5000)), None, "", " a  b ", "x" * 3000, "\n".join(map(str, range(900)))])
     words, first = wordhash.word_hashes(texts, lower=True)
