@@ -80,6 +80,8 @@ _ARROW_EXAMPLES = pa.schema(
 _FLUSH_FRAMES = 20000
 #: Payload bytes gathered at most before that, so a batch stays far below 2 GiB.
 _FLUSH_BYTES = 64 << 20
+#: Records whose decoded values are held as Python objects at a time.
+_DECODE_RECORDS = 1000
 
 _HEADER = struct.Struct("<QI")
 _CHECK = struct.Struct("<I")
@@ -309,14 +311,20 @@ def _column_values(field: T.StructField) -> Callable[[dict], object]:
     return value
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of at most ``_DECODE_RECORDS`` rows."""
+    return (batch.slice(start, _DECODE_RECORDS) for start in range(0, batch.num_rows, _DECODE_RECORDS))
+
+
 def typed(frames: Iterator[pa.RecordBatch], schema: T.StructType) -> Iterator[pa.RecordBatch]:
     """Decode batches of frames into rows of :func:`typed_schema`, frame by frame in one pass.
 
-    Only records set aside keep their payload.
+    Only records set aside keep their payload.  Decoded values take many times the
+    memory of their payloads, so few records are decoded before their rows are handed on.
     """
     arrow = to_arrow_schema(schema)
     getters = [_column_values(field) for field in schema.fields[5:]]
-    for batch in frames:
+    for batch in (part for whole in frames for part in _parts(whole)):
         rows: list[list] = [[] for _ in schema.fields]
         names = ("path", "record_no", "status", "payload")
         for path, record_no, status, payload in zip(*(batch.column(name).to_pylist() for name in names), strict=True):

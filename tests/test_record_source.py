@@ -4,7 +4,9 @@ import os
 from collections import Counter
 from math import inf, nan
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from quarry.functions import example_proto as ex
 from quarry.plans import records
@@ -114,3 +116,17 @@ def test_round_trip_query(spark, odd, scratch):
     first = records.tfrecord_examples(spark, odd).select(*records.EXAMPLE_NAMES).collect()
     again = records.tfrecord_round_trip(spark, odd, f"{scratch}/trip").collect()
     assert Counter(map(repr, first)) == Counter(map(repr, again)) and first
+
+
+def test_rows_are_handed_on_before_many_records_are_decoded(spark, monkeypatch):
+    decoded, decode = [], ex.decode_example
+    monkeypatch.setattr(ex, "decode_example", lambda payload: decoded.append(1) or decode(payload))
+    content = tfr.encode_file([ex.encode_example({"label": (ex.INT64_LIST, [i])}) for i in range(5000)])
+    files = pa.RecordBatch.from_pydict({"path": ["a"], "content": [content]})
+    schema = T.StructType.fromDDL(tfr.typed_schema("label bigint"))
+    rows = tfr.typed(tfr._split_batches(iter([files])), schema)
+    labels = next(rows).column("label").to_pylist()
+    assert len(decoded) == len(labels) <= 1000
+    for batch in rows:
+        labels += batch.column("label").to_pylist()
+    assert labels == list(range(5000))
