@@ -37,6 +37,31 @@ def test_all_texts_of_a_large_bucket_are_compared(spark, monkeypatch):
     assert found == {i: i - i % 2 for i in range(120)}
 
 
+def test_one_of_each_pair_stays_when_all_texts_share_a_bucket(spark, monkeypatch):
+    """The texts are made up for the test, and so is the band that they all share."""
+    monkeypatch.setattr(near_copies, "PIECE", 4)
+    sketch = near_copies._sketch
+
+    def in_one_bucket(band):
+        run = sketch(band)
+
+        def same_band(batches):
+            for batch in run(batches):
+                shared = pa.array([[7]] * batch.num_rows, pa.list_(pa.int64()))
+                yield batch.set_column(batch.schema.get_field_index("bands"), "bands", shared)
+
+        return same_band
+
+    monkeypatch.setattr(near_copies, "_sketch", in_one_bucket)
+    rows = []
+    for pair in range(150):
+        own = [f"p{pair}w{i}" for i in range(120)]
+        # The last words of the second text differ: 108 of 124 shingles are common.
+        rows += [(2 * pair, " ".join(own)), (2 * pair + 1, " ".join(own[:-8] + [f"edited{i}" for i in range(8)]))]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row["doc_id"] for row in kept) == list(range(0, 300, 2))
+
+
 def test_parts_of_long_texts_give_the_same_result(monkeypatch):
     texts = pa.array([" ".join(f"wörd{i % 977}x{i % 13}" for i in range(5000)), None, "", " a  b ", "x" * 3000, "\n".join(map(str, range(900)))])
     words, first = wordhash.word_hashes(texts, lower=True)
