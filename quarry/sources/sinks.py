@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry import workspace
+
 #: CSV options that keep values as stored: spaces stay, quotes are doubled, text
 #: may hold line breaks, empty text is written as "" and NULL as \\N.  A text that
 #: looks like this marker gets one more backslash.
@@ -19,6 +21,11 @@ CSV_VERBATIM = {
 }
 
 
+#: Parquet options for parts that one task gathers: neighbouring numbers and times are
+#: stored as differences, which take about half the room.
+GATHERED = {"compression": "zstd", "parquet.writer.version": "v2"}
+
+
 def _escaped(df: DataFrame) -> DataFrame:
     """``df`` with a backslash more in texts that would be read back as NULL."""
     texts = [field.name for field in df.schema if field.dataType == T.StringType()]
@@ -46,8 +53,19 @@ def _spread(df: DataFrame, files: int | None) -> DataFrame:
 
 
 def overwrite_parquet(df: DataFrame, folder: str, files: int | None = None) -> None:
-    """Replace ``folder`` with ``df`` as Parquet, optionally in exactly ``files`` files."""
-    _spread(df, files).write.mode("overwrite").parquet(folder)
+    """Replace ``folder`` with ``df`` as Parquet, optionally in exactly ``files`` files.
+
+    One file is written by one task.  Many tasks pack the rows for it first, into
+    Parquet parts under the checkpoint folder, so that it has less to read.
+    """
+    if files != 1:
+        _spread(df, files).write.mode("overwrite").parquet(folder)
+        return
+    spark = df.sparkSession
+    parts = workspace.fresh_dir(spark, "file-parts")
+    df.write.options(**GATHERED).parquet(parts)
+    spark.read.parquet(parts).coalesce(1).write.mode("overwrite").parquet(folder)
+    workspace.discard(spark, parts)
 
 
 def append_csv(df: DataFrame, folder: str, files: int | None = None) -> None:

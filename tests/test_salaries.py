@@ -51,6 +51,30 @@ def test_exports_round_trip(spark, odd, scratch):
         assert len(data_files(spark, folder)) == n
 
 
+def test_one_file_is_written_from_packed_rows(spark, scratch, monkeypatch):
+    """A row of these payments, made up for the test, takes 28 bytes of values; the one task reads less than half."""
+    from quarry.sources import sinks
+
+    discard, read = sinks.workspace.discard, []
+
+    def weigh(session, folder):
+        path = session.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration())
+        read.append(files.getContentSummary(path).getLength())
+        discard(session, folder)
+
+    monkeypatch.setattr(sinks.workspace, "discard", weigh)
+    rows = spark.range(0, 200_000, 1, 4).selectExpr(
+        "id AS pay_id", "pmod(hash(id), 10000L) AS id", "pmod(hash(id, 1), 20000) AS salary",
+        "CAST(timestamp_micros(1700000000000000 + id * 1000000 + pmod(hash(id, 2), 1000000)) AS timestamp_ntz) AS paid_at",
+    )
+    sinks.overwrite_parquet(rows, f"{scratch}/one", files=1)
+    written = spark.read.parquet(f"{scratch}/one")
+    assert len(sinks.data_files(spark, f"{scratch}/one")) == 1
+    assert written.count() == 200_000 and written.exceptAll(rows).isEmpty()
+    assert len(read) == 1 and 0 < read[0] < 14 * 200_000
+
+
 def test_csv_append_rerun_duplicates(spark, odd, scratch):
     got = sal.report_csv_append_rerun(spark, odd, f"{scratch}/csv")
     assert_same_rows(got, duck(odd, sal.REPORT_TWICE_DUCKDB))
